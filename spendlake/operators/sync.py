@@ -103,26 +103,33 @@ def first_arrivals(entries: DataFrame) -> DataFrame:
     return first.select("transaction_id", "_k.*")
 
 
-def new_transaction_seq(ledger: DataFrame, entries: DataFrame, last: DataFrame | None = None) -> DataFrame:
-    """seq of every id the merge inserts: above the old maximum, in order of first arrival."""
+def new_transaction_seq(
+    ledger: DataFrame, entries: DataFrame, last: DataFrame | None = None, seq_floor: Column | int | None = None
+) -> DataFrame:
+    """seq of every id the merge inserts: above the old maximum (or ``seq_floor``), in order of first arrival."""
     last = last if last is not None else last_actions(entries)
     inserted = last.where(F.col("op") != "removed").select("transaction_id").join(
         ledger.select("transaction_id"), "transaction_id", "left_anti"
     )
     arrivals = first_arrivals(entries).join(inserted, "transaction_id", "left_semi")
     order = ["item_id", "run_seq", "page_seq", "phase", "pos", "transaction_id"]
-    numbered = number_rows(arrivals, order, max_or_zero(ledger, "seq"))
+    floor = max_or_zero(ledger, "seq") if seq_floor is None else seq_floor
+    numbered = number_rows(arrivals, order, floor)
     return numbered.select("transaction_id", "seq")
 
 
-def merge_ledger(ledger: DataFrame, entries: DataFrame) -> DataFrame:
-    """Apply ordered change entries to the ledger; unchanged rows and existing seq values stay."""
+def merge_ledger(ledger: DataFrame, entries: DataFrame, seq_floor: Column | int | None = None) -> DataFrame:
+    """Apply ordered change entries to the ledger; unchanged rows and existing seq values stay.
+
+    ``ledger`` may be only the month parts that hold the touched ids, as long as
+    ``seq_floor`` then gives the whole ledger's highest seq.
+    """
     last = last_actions(entries)
     touched = last.select("transaction_id")
     # Untouched rows pass through an anti join against the (small) set of touched ids.
     kept = ledger.join(touched, "transaction_id", "left_anti")
     old_seq = ledger.select("transaction_id", "seq").join(touched, "transaction_id", "left_semi")
-    fresh_seq = new_transaction_seq(ledger, entries, last)
+    fresh_seq = new_transaction_seq(ledger, entries, last, seq_floor)
     upserts = (
         last.where(F.col("op") != "removed")
         .join(old_seq, "transaction_id", "left")
@@ -214,8 +221,12 @@ def sync_counts(users: DataFrame, links: DataFrame, pages: DataFrame, state: Dat
 
 def changed_months(ledger: DataFrame, pages: DataFrame, state: DataFrame) -> DataFrame:
     """Ledger months a sync touches: old months of stored ids and new months of added or modified entries."""
-    runs = run_states(pages, state)
-    entries = applied_entries(pages, runs).where(
+    return months_touched(ledger, applied_entries(pages, run_states(pages, state)))
+
+
+def months_touched(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per month, the distinct ids whose stored or new row falls in it."""
+    entries = entries.where(
         F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
     )
     ids = entries.select("transaction_id").distinct()
@@ -225,3 +236,13 @@ def changed_months(ledger: DataFrame, pages: DataFrame, state: DataFrame) -> Dat
     )
     both = old.unionByName(new).distinct()
     return both.groupBy("month").agg(F.count(F.lit(1)).alias("changed_ids"))
+
+
+def sync_positions(links: DataFrame, state: DataFrame) -> DataFrame:
+    """Per bank link, the cursor its next sync resumes from; NULL means start from the beginning."""
+    saved = state.select("item_id", "transactions_cursor", "last_run_seq").dropDuplicates(["item_id"])
+    out = link_owners(links).join(saved, "item_id", "left")
+    cursor = F.nullif(F.col("transactions_cursor"), F.lit(""))
+    return out.select(
+        "item_id", "user_id", cursor.alias("cursor"), cursor.isNull().alias("from_start"), "last_run_seq"
+    )
