@@ -82,7 +82,8 @@ def applied_entries(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _order_key() -> Column:
-    return F.struct("run_seq", "page_seq", "phase", "pos")
+    # item_id last only makes ties between links deterministic.
+    return F.struct("run_seq", "page_seq", "phase", "pos", "item_id")
 
 
 def last_actions(entries: DataFrame) -> DataFrame:

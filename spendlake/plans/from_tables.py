@@ -20,7 +20,7 @@ from spendlake.operators import accounts as acc
 from spendlake.operators import checks, feed_checks, reports, sync, users
 from spendlake.plans import jobs
 from spendlake.plans.store import TableStore
-from spendlake.session import work_dir
+from spendlake.session import configure, work_dir
 from spendlake.sources import export, feeds
 from spendlake.sources.tables import Tables, load_tables as _load_tables
 from spendlake.streaming import sync_stream
@@ -39,6 +39,7 @@ STORE_TABLES = ["app_users", "user_profiles", "bank_links", "bank_accounts", "ba
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
+    configure(spark)
     return Tables(spark, root)
 
 
@@ -239,6 +240,7 @@ def upsert_accounts(spark, root):
 
 # ----- jobs ---------------------------------------------------------------------------------
 def _seeded(spark, root: str, name: str) -> TableStore:
+    configure(spark)
     store = sync_stream.stream_store(spark, work_dir(spark, name))
     store.commit(links={n: f"{root.rstrip('/')}/{n}.parquet" for n in STORE_TABLES})
     return store

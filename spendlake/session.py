@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    # Export folders hold one sub-folder per user; list them in a bounded number of tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
