@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions.columns import amount_bucket, merchant_label, money_sum, month_key, round_money
+from spendlake.functions.columns import amount_bucket, merchant_label, money_sum, month_key, owner_id, round_money
 from spendlake.operators.ledger import (
     POSTED_SPEND,
     SpendFilter,
@@ -303,3 +303,11 @@ def approx_amount_quantiles(txns, accounts, links, accuracy: int = 10000) -> Dat
         F.col("_q")[0].cast("decimal(18,4)").alias("p50"),
         F.col("_q")[1].cast("decimal(18,4)").alias("p90"),
     )
+
+
+def list_links(links: DataFrame, user_ids=None) -> DataFrame:
+    """Each chosen user's bank links (default all users), owner id read as an integer."""
+    typed = links.select(
+        owner_id(F.col("user_id")).alias("user_id"), "item_id", "seq", "linked_at"
+    )
+    return restrict_users(typed, user_ids)

@@ -99,6 +99,10 @@ def list_accounts(spark, root):
     return reports.list_accounts(t.bank_accounts, t.bank_links)
 
 
+def list_links(spark, root):
+    return reports.list_links(_t(spark, root).bank_links)
+
+
 def custom_merchant_view(spark, root):
     return reports.custom_merchant_view(*_ledger(_t(spark, root)), CUSTOM_VIEW_MERCHANTS)
 

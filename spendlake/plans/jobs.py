@@ -93,7 +93,6 @@ JOB_SCHEMAS = {
     "accepted_pages": SYNC_PAGES,
     "quarantined_pages": QUARANTINE,
     "page_checks": PAGE_CHECKS,
-    "page_log": SYNC_PAGES,
 }
 
 NO_ITEMS = "No items found for user"
@@ -111,30 +110,30 @@ def ledger_part(date: Column | str = "date") -> Column:
     return F.coalesce(month_key(date), F.lit("none"))
 
 
-def stage_ledger(store: TableStore, staged, entries: DataFrame) -> list[str] | None:
+def stage_ledger(store: TableStore, staged, entries: DataFrame, base: DataFrame | None = None) -> list[str] | None:
     """Merge entries into the ledger, rewriting only the month parts they touch.
 
-    Returns the parts rewritten, or None when the whole ledger was written.
+    With ``base`` the entries are merged into that ledger instead and the whole
+    ledger is rewritten. Returns the parts rewritten, or None for a whole rewrite.
     """
     max_seq = store.meta(LEDGER).get("max_seq")
     parts: list[str] | None = None
-    if not store.is_parted(LEDGER) or max_seq is None:
-        merged = merge_ledger(store.read(LEDGER), entries)
+    if base is not None or not store.is_parted(LEDGER) or max_seq is None:
+        merged = merge_ledger(store.read(LEDGER) if base is None else base, entries)
         store.stage_parts(staged, LEDGER, merged.withColumn(PART, ledger_part()), PART, None)
+        top = store.read_staged(staged, LEDGER).agg(F.max("seq")).first()[0]
     else:
         ids = entries.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
         old = store.read(LEDGER).select("transaction_id", ledger_part().alias(PART)).join(ids, "transaction_id", "left_semi")
         new = entries.where(F.col("op") != "removed").select(ledger_part().alias(PART))
         # One value per month the batch touches: a short list, bounded by the calendar.
         parts = sorted(r[0] for r in old.select(PART).union(new).distinct().collect())
+        top = int(max_seq)
         if parts:
-            merged = merge_ledger(store.read(LEDGER, parts), entries, seq_floor=F.lit(int(max_seq)))
+            merged = merge_ledger(store.read(LEDGER, parts), entries, seq_floor=F.lit(top))
             store.stage_parts(staged, LEDGER, merged.withColumn(PART, ledger_part()), PART, parts)
-    after = store.read_staged(staged, LEDGER)
-    top = after.agg(F.max("seq")).first()[0] if max_seq is None else None
-    if max_seq is not None:
-        fresh = store.read_staged(staged, LEDGER).where(F.col("seq") > int(max_seq)).agg(F.max("seq")).first()[0]
-        top = max(int(max_seq), int(fresh or 0))
+            fresh = store.read_staged(staged, LEDGER, parts).agg(F.max("seq")).first()[0]
+            top = max(top, int(fresh or 0))
     store.set_meta(staged, LEDGER, {"max_seq": int(top or 0)})
     return parts
 

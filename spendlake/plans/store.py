@@ -139,6 +139,13 @@ class TableStore:
         self._drop(staged.records, name)
         staged.records[(name, WHOLE)] = path
 
+    def alias(self, staged: "Staged", source: str, name: str) -> None:
+        """Make ``name`` another table over the current files of ``source`` (no copy)."""
+        self._drop(staged.records, name)
+        for (table, part), path in list(staged.records.items()):
+            if table == source:
+                staged.records[(name, part)] = path
+
     def set_meta(self, staged: "Staged", name: str, facts: dict) -> None:
         staged.metas[name] = json.dumps(facts, sort_keys=True)
 
