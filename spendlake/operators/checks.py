@@ -67,10 +67,13 @@ def orphan_records(
     account_keys = accounts.select("account_id", "item_id").dropDuplicates(["account_id"])
     link_keys = links.select("item_id").distinct()
     user_keys = users.select("user_id").distinct()
-    txn_no_account = txns.join(account_keys, "account_id", "left_anti")
-    txn_no_link = txns.select("transaction_id", "account_id").join(account_keys, "account_id").join(
-        link_keys, "item_id", "left_anti"
+    # One pass over the transactions classifies both missing-account and missing-link rows.
+    linked = account_keys.join(link_keys.withColumn("_linked", F.lit(True)), "item_id", "left")
+    txn_parents = txns.select("transaction_id", "account_id").join(
+        linked.select("account_id", F.lit(True).alias("_account"), "_linked"), "account_id", "left"
     )
+    txn_no_account = txn_parents.where(F.col("_account").isNull())
+    txn_no_link = txn_parents.where(F.col("_account").isNotNull() & F.col("_linked").isNull())
     account_no_link = accounts.join(link_keys, "item_id", "left_anti")
     typed = links.select("item_id", owner_id(F.col("user_id")).alias("user_id"))
     link_no_user = typed.join(user_keys, "user_id", "left_anti")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.columns import json_list_length, month_key
 from spendlake.operators.ledger import link_owners
 from spendlake.operators.sequence import max_or_zero, number_rows
+from spendlake.session import checkpoint_root
 from spendlake.sources.feeds import ENTRY_FIELDS, PAGE_KEY, distinct_pages, page_entries
 
 RUN_KEY = ["item_id", "run_seq"]
@@ -123,9 +124,12 @@ def merge_ledger(ledger: DataFrame, entries: DataFrame, seq_floor: Column | int
     """Apply ordered change entries to the ledger; unchanged rows and existing seq values stay.
 
     ``ledger`` may be only the month parts that hold the touched ids, as long as
-    ``seq_floor`` then gives the whole ledger's highest seq.
+    ``seq_floor`` then gives the whole ledger's highest seq. The decoded entries and
+    the winner per id are checkpointed once, since several joins read them.
     """
-    last = last_actions(entries)
+    checkpoint_root(ledger.sparkSession)
+    entries = entries.checkpoint(eager=True)
+    last = last_actions(entries).checkpoint(eager=True)
     touched = last.select("transaction_id")
     # Untouched rows pass through an anti join against the (small) set of touched ids.
     kept = ledger.join(touched, "transaction_id", "left_anti")
