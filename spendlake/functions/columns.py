@@ -67,7 +67,8 @@ def normalize_email(email: Column | str) -> Column:
 def parse_money(text: Column | str) -> Column:
     """Money typed as text: a plain or exponent number rounded half up to 4 decimals, else NULL."""
     s = strip_space(text)
-    return F.when(s.rlike(_NUMBER_TEXT), s.try_cast("decimal(38,10)")).try_cast("decimal(18,4)")
+    # One cast from text rounds half up to 4 decimals (no intermediate rounding).
+    return F.when(s.rlike(_NUMBER_TEXT), s.try_cast("decimal(18,4)"))
 
 
 def parse_iso_date(text: Column | str) -> Column:

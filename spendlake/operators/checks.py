@@ -31,7 +31,10 @@ def daily_counts(txns: DataFrame, start_date: str | dt.date, end_date: str | dt.
     """Rows per day in an inclusive range, plus a total row with date NULL."""
     lo, hi = dt.date.fromisoformat(str(start_date)), dt.date.fromisoformat(str(end_date))
     in_range = txns.where(F.col("date").between(F.lit(lo), F.lit(hi)))
-    return in_range.rollup("date").agg(_count().alias("row_count"))
+    per_day = in_range.groupBy("date").agg(_count().alias("row_count"))
+    # A global aggregate always gives its row, so the total is there even for an empty range.
+    total = in_range.agg(F.lit(None).cast("date").alias("date"), _count().alias("row_count"))
+    return per_day.unionByName(total)
 
 
 def recent_daily_counts(txns: DataFrame, since: str | dt.date, n: int = 20) -> DataFrame:

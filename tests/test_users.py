@@ -100,3 +100,11 @@ def test_upsert_profiles_latest_form_wins_and_keeps_photo(spark):
     assert got[1]["updated_at"] == later
     assert got[2]["profile_photo_url"] is None
     assert got[3]["first_name"] == "Keep"
+
+
+def test_money_text_rounds_once(spark):
+    forms = spark.createDataFrame([form(1, 1, income="1.00004999999", goal="-0.00005", debt="1E-2")], PROFILE_FORMS)
+    row = users.clean_profiles(forms).first()
+    assert row["monthly_income"] == Decimal("1.0000")
+    assert row["savings_goal_amount"] == Decimal("-0.0001")
+    assert row["debt_payoff_goal"] == Decimal("0.0100")
