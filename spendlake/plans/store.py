@@ -36,6 +36,8 @@ _RECORD = StructType(
     ]
 )
 
+_HINT = StructType([StructField("version", LongType())])
+
 
 class Staged:
     """Files written for the next version, not yet published."""
@@ -57,18 +59,43 @@ class TableStore:
         self._cache: tuple[int, list[dict]] | None = None
 
     # ----- reading -------------------------------------------------------------------------
+    def _record(self, version: int) -> list[dict] | None:
+        try:
+            rows = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits/v={version}").collect()
+        except AnalysisException:
+            return None
+        return [r.asDict() for r in rows] or None
+
+    def _hint(self) -> int:
+        try:
+            row = self.spark.read.schema(_HINT).json(f"{self.root}/_latest").first()
+        except AnalysisException:
+            return -1
+        return -1 if row is None or row[0] is None else int(row[0])
+
     def _records(self) -> tuple[int, list[dict]]:
         if self._cache is None:
-            try:
-                rows = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits")
-                latest = rows.agg(F.max("version")).first()[0]
-            except AnalysisException:
-                latest = None
-            if latest is None:
-                self._cache = (-1, [])
-            else:
-                got = rows.where(F.col("version") == latest).collect()
-                self._cache = (int(latest), [r.asDict() for r in got])
+            # The hint names a recent version; probing forward from it finds the newest
+            # record without listing every commit ever made.
+            version, found = self._hint(), None
+            if version >= 0:
+                found = self._record(version)
+            if found is None and version >= 0:
+                version = -1
+            if version < 0:
+                try:
+                    rows = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits")
+                    latest = rows.agg(F.max("version")).first()[0]
+                except AnalysisException:
+                    latest = None
+                if latest is not None:
+                    version, found = int(latest), self._record(int(latest))
+            while found is not None:
+                following = self._record(version + 1)
+                if following is None:
+                    break
+                version, found = version + 1, following
+            self._cache = (version, found or []) if found is not None else (-1, [])
         return self._cache
 
     @property
@@ -167,6 +194,9 @@ class TableStore:
                 rows.append((staged.version, name, "_meta", "", facts))
         record = self.spark.createDataFrame(rows, _RECORD).coalesce(1)
         record.write.mode("overwrite").json(f"{self.root}/_commits/v={staged.version}")
+        # Only a hint for readers: a missing or stale hint costs a longer search, never a wrong answer.
+        hint = self.spark.createDataFrame([(staged.version,)], _HINT).coalesce(1)
+        hint.write.mode("overwrite").json(f"{self.root}/_latest")
         self._cache = None
         return staged.version
 
