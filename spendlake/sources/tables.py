@@ -53,3 +53,14 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 def typed_links(links: DataFrame) -> DataFrame:
     """bank_links with the owner's id read as a 64-bit integer (NULL when the text is not one)."""
     return links.withColumn("user_id", owner_id(F.col("user_id")))
+
+
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register the store tables as temporary views for ad-hoc SQL; returns the view names.
+
+    Owner ids of bank_links stay text as stored; use ``typed_links`` for the integer form.
+    """
+    chosen = names or list(TABLES)
+    for name in chosen:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return chosen

@@ -108,3 +108,12 @@ def test_money_text_rounds_once(spark):
     assert row["monthly_income"] == Decimal("1.0000")
     assert row["savings_goal_amount"] == Decimal("-0.0001")
     assert row["debt_payoff_goal"] == Decimal("0.0100")
+
+
+def test_register_views_for_ad_hoc_sql(spark):
+    from spendlake.sources.tables import register_views
+    from tests.conftest import DATA_DIR
+
+    register_views(spark, str(DATA_DIR / "sf0.001"), ["bank_txns"])
+    got = spark.sql("SELECT count(*) FROM bank_txns WHERE amount > :floor", args={"floor": 0}).first()[0]
+    assert got > 0
