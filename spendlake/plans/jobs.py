@@ -270,3 +270,17 @@ def copy_store(source: dict[str, DataFrame], target: TableStore) -> DataFrame:
     target.stage_table(staged, "copy_report", plan.report)
     target.publish(staged)
     return target.read("copy_report")
+
+
+def read_ledger(store: TableStore, start_date: str | dt.date | None = None, end_date: str | dt.date | None = None) -> DataFrame:
+    """The stored ledger, reading only the month parts that can hold dates in the range.
+
+    Spark cannot derive a month from a date filter, so the month parts are chosen
+    here from the commit record; the date filter still runs on the rows read.
+    """
+    lo = None if start_date in (None, "") else dt.date.fromisoformat(str(start_date)).strftime("%Y-%m")
+    hi = None if end_date in (None, "") else dt.date.fromisoformat(str(end_date)).strftime("%Y-%m")
+    if not store.is_parted(LEDGER) or (lo is None and hi is None):
+        return store.read(LEDGER)
+    parts = [p for p in store.parts(LEDGER) if p != "none" and (lo is None or p >= lo) and (hi is None or p <= hi)]
+    return store.read(LEDGER, parts)

@@ -109,3 +109,15 @@ def test_backfill_replays_chosen_users_only(spark, scratch):
     assert table(store, "bank_txns", top) == sorted(
         (tuple(r[:-1]) + ((r[-1] if r[-1] <= top else None),) for r in expected.collect()), key=repr
     )
+
+
+def test_read_ledger_prunes_months(spark, scratch):
+    t = Tables(spark, str(FOLDER))
+    store = seeded(spark, f"{scratch}/store")
+    jobs.run_sync(store, t.sync_pages, t.account_snapshots, f"{scratch}/files", "exports/", RUN)
+    window = jobs.read_ledger(store, "2026-02-10", "2026-03-05")
+    assert len(window.inputFiles()) < len(store.read("bank_txns").inputFiles())
+    lo, hi = dt.date(2026, 2, 10), dt.date(2026, 3, 5)
+    inside = store.read("bank_txns").where(F.col("date").between(lo, hi)).count()
+    assert window.where(F.col("date").between(lo, hi)).count() == inside
+    assert window.where(~F.col("date").between(F.lit("2026-02-01"), F.lit("2026-03-31"))).count() == 0
