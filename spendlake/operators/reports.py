@@ -284,10 +284,12 @@ def currency_mix(txns, accounts, links) -> DataFrame:
 def approx_merchant_reach(txns, accounts, links, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct spenders per merchant label (HyperLogLog++), with exact row counts."""
     rows = POSTED_SPEND.apply(txns).select("account_id", merchant_label().alias("merchant"))
-    owned = rows.join(account_owners(accounts, links).select("account_id", "user_id"), "account_id")
+    # Row counts per (account, merchant) first: the heavy account collapses before the owner join.
+    per_account = rows.groupBy("account_id", "merchant").agg(_count().alias("_n"))
+    owned = per_account.join(account_owners(accounts, links).select("account_id", "user_id"), "account_id")
     return owned.groupBy("merchant").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
-        _count().alias("transaction_count"),
+        F.sum("_n").alias("transaction_count"),
     )
 
 
