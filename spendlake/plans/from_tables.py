@@ -272,7 +272,7 @@ def _export(spark, root, dataset: str):
     listed_a = reports.list_accounts(t.bank_accounts, t.bank_links)
     rows = listed_t if dataset == "transactions" else listed_a
     folder = f"{base}/{export.run_folder(EXPORT_PREFIX, dataset, EXPORT_TIME)}"
-    export.write_user_csv(rows, folder, dataset)
+    export.write_user_csv(rows, folder, dataset, export.writer_count(spark, t.app_users.count()))
     return export.read_user_csv(spark, folder, dataset)
 
 

@@ -227,7 +227,7 @@ def run_sync(
     accounts_after = store.read_staged(staged, "bank_accounts")
     listed_t = list_transactions(txns_after, accounts_after, links, chosen_users)
     listed_a = list_accounts(accounts_after, links, chosen_users)
-    export_tables(export_base, prefix, run_time, listed_t, listed_a)
+    export_tables(export_base, prefix, run_time, listed_t, listed_a, chosen_users.count())
     store.stage_table(staged, "export_manifest", export_manifest(chosen_users, listed_t, listed_a, prefix, run_time))
     report = sync_report(chosen_users, links, snapshots, runs, listed_t, listed_a)
     store.stage_table(staged, "sync_report", report)
