@@ -1,12 +1,13 @@
 """A folder of versioned Parquet tables that change together in one commit.
 
 Plain Parquet has no MERGE and a path cannot be overwritten while it is read,
-so every change writes new files under a fresh version folder and then
-publishes one small commit record naming the files of every table. Readers
-take the newest record, so the tables of one commit (for example the ledger
-and the sync cursors) become visible together or not at all. A job that stops
-before its record is written leaves only unreferenced folders; running it
-again rewrites them and commits. One writer at a time is assumed.
+so every change writes new files under fresh folders and then publishes one
+small commit record naming the files of every table. Readers take the newest
+record, so the tables of one commit (for example the ledger and the sync
+cursors) become visible together or not at all. Nothing is ever overwritten
+or deleted: a job that stops before its record is written leaves only
+unreferenced folders, and running it again writes new ones and commits. One
+writer at a time is assumed.
 
 A table may be split into parts (the ledger is split by month). A commit then
 rewrites only the parts it names and keeps the files of the other parts, so a
@@ -16,6 +17,7 @@ sync that touches a few months does not rewrite the whole ledger.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +38,16 @@ _RECORD = StructType(
     ]
 )
 
-_HINT = StructType([StructField("version", LongType())])
-
-
 class Staged:
-    """Files written for the next version, not yet published."""
+    """Files written for the next version, not yet published.
+
+    Every attempt writes below its own folder names, so a retry after a stop never
+    touches the files of an earlier attempt; those stay unreferenced.
+    """
 
     def __init__(self, version: int, records: dict, metas: dict):
         self.version = version
+        self.attempt = f"v{version}-{uuid.uuid4().hex[:12]}"
         self.records = records
         self.metas = metas
 
@@ -60,42 +64,30 @@ class TableStore:
 
     # ----- reading -------------------------------------------------------------------------
     def _record(self, version: int) -> list[dict] | None:
+        """The commit record of a version, or None when no attempt of it completed."""
         try:
-            rows = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits/v={version}").collect()
+            rows = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits/v{version}-*").collect()
         except AnalysisException:
             return None
         return [r.asDict() for r in rows] or None
 
-    def _hint(self) -> int:
-        try:
-            row = self.spark.read.schema(_HINT).json(f"{self.root}/_latest").first()
-        except AnalysisException:
-            return -1
-        return -1 if row is None or row[0] is None else int(row[0])
-
     def _records(self) -> tuple[int, list[dict]]:
         if self._cache is None:
-            # The hint names a recent version; probing forward from it finds the newest
-            # record without listing every commit ever made.
-            version, found = self._hint(), None
-            if version >= 0:
-                found = self._record(version)
-            if found is None and version >= 0:
-                version = -1
-            if version < 0:
-                try:
-                    rows = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits")
-                    latest = rows.agg(F.max("version")).first()[0]
-                except AnalysisException:
-                    latest = None
-                if latest is not None:
-                    version, found = int(latest), self._record(int(latest))
-            while found is not None:
-                following = self._record(version + 1)
-                if following is None:
-                    break
-                version, found = version + 1, following
-            self._cache = (version, found or []) if found is not None else (-1, [])
+            # Versions are dense, so the newest one is found by doubling and then
+            # bisecting: a few small reads instead of listing every commit ever made.
+            if self._record(0) is None:
+                self._cache = (-1, [])
+                return self._cache
+            low, high = 0, 1
+            while self._record(high) is not None:
+                low, high = high, high * 2
+            while high - low > 1:
+                mid = (low + high) // 2
+                if self._record(mid) is not None:
+                    low = mid
+                else:
+                    high = mid
+            self._cache = (low, self._record(low))
         return self._cache
 
     @property
@@ -139,8 +131,8 @@ class TableStore:
 
     def stage_table(self, staged: "Staged", name: str, df: DataFrame) -> None:
         """Write a whole table into the pending version."""
-        path = f"{self.root}/{name}/v={staged.version}"
-        df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(path)
+        path = f"{self.root}/{name}/{staged.attempt}"
+        df.select(*self.schemas[name].fieldNames()).write.parquet(path)
         self._drop(staged.records, name)
         staged.records[(name, WHOLE)] = path
 
@@ -148,9 +140,9 @@ class TableStore:
         self, staged: "Staged", name: str, df: DataFrame, column: str, replaced: Iterable[str] | None
     ) -> None:
         """Write new contents of some parts (``None``: every row of the table) into the pending version."""
-        path = f"{self.root}/{name}/v={staged.version}"
+        path = f"{self.root}/{name}/{staged.attempt}"
         cols = self.schemas[name].fieldNames()
-        df.select(*cols, column).write.mode("overwrite").partitionBy(column).parquet(path)
+        df.select(*cols, column).write.partitionBy(column).parquet(path)
         if replaced is None:
             self._drop(staged.records, name)
         elif (name, WHOLE) in staged.records:
@@ -193,10 +185,8 @@ class TableStore:
             if not any(r[1] == name for r in rows):
                 rows.append((staged.version, name, "_meta", "", facts))
         record = self.spark.createDataFrame(rows, _RECORD).coalesce(1)
-        record.write.mode("overwrite").json(f"{self.root}/_commits/v={staged.version}")
-        # Only a hint for readers: a missing or stale hint costs a longer search, never a wrong answer.
-        hint = self.spark.createDataFrame([(staged.version,)], _HINT).coalesce(1)
-        hint.write.mode("overwrite").json(f"{self.root}/_latest")
+        # One small file, committed by Spark's job commit: the record is there whole or not at all.
+        record.write.json(f"{self.root}/_commits/{staged.attempt}")
         self._cache = None
         return staged.version
 
