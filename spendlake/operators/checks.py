@@ -138,14 +138,9 @@ def snapshot_item_id(item: Column | str = "item") -> Column:
 
 def latest_snapshot_outcome(snapshots: DataFrame) -> DataFrame:
     """Per link, the outcome of its account fetch with the highest run_seq: error NULL when it worked."""
-    rows = snapshots.select(snapshot_item_id().alias("item_id"), "run_seq", "error", "accounts")
-    latest = rows.groupBy("item_id").agg(F.max_by(F.struct("error", "accounts"), F.col("run_seq")).alias("_s"))
-    return latest.select(
-        "item_id",
-        F.col("_s.error").isNotNull().alias("broken"),
-        F.col("_s.error").alias("error"),
-        F.col("_s.accounts").alias("accounts"),
-    )
+    rows = snapshots.select(snapshot_item_id().alias("item_id"), "run_seq", "error")
+    latest = rows.groupBy("item_id").agg(F.max_by(F.struct("error"), F.col("run_seq")).alias("_s"))
+    return latest.select("item_id", F.col("_s.error").isNotNull().alias("broken"), F.col("_s.error").alias("error"))
 
 
 def connection_health(users: DataFrame, links: DataFrame, snapshots: DataFrame) -> DataFrame:
