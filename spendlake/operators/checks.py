@@ -95,16 +95,6 @@ def orphan_records(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _duplicates(table: str, rule: str, df: DataFrame, *keys: Column) -> DataFrame:
-    named = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-    cols = [f"_k{i}" for i in range(len(keys))]
-    non_null = named.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    held = non_null.groupBy(*cols).agg(_count().alias("_n"))
-    return held.agg(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.count_if(F.col("_n") > 1).alias("violations")
-    )
-
-
 def key_checks(
     users: DataFrame,
     profiles: DataFrame,
@@ -114,20 +104,36 @@ def key_checks(
     state: DataFrame,
     budgets: DataFrame,
 ) -> DataFrame:
-    """Key values held by more than one row, per table and rule; case-only duplicate emails too."""
+    """Key values held by more than one row, per table and rule; case-only duplicate emails too.
+
+    All keys go through one union, one count per key and one count per rule, so the
+    check costs two shuffles however many rules there are.
+    """
     c = F.col
-    parts = [
-        _duplicates("app_users", "user_id", users, c("user_id")),
-        _duplicates("app_users", "email", users, c("email")),
-        _duplicates("app_users", "email_folded", users, normalize_email("email")),
-        _duplicates("user_profiles", "user_id", profiles, c("user_id")),
-        _duplicates("bank_links", "item_id", links, c("item_id")),
-        _duplicates("bank_accounts", "account_id", accounts, c("account_id")),
-        _duplicates("bank_txns", "transaction_id", txns, c("transaction_id")),
-        _duplicates("sync_state", "item_id", state, c("item_id")),
-        _duplicates("budgets", "user_id_category", budgets, c("user_id"), c("category")),
+    pair = F.when(
+        c("user_id").isNotNull() & c("category").isNotNull(), F.to_json(F.struct("user_id", "category"))
+    )
+    rules = [
+        ("app_users", "user_id", users, c("user_id").cast("string")),
+        ("app_users", "email", users, c("email")),
+        ("app_users", "email_folded", users, normalize_email("email")),
+        ("user_profiles", "user_id", profiles, c("user_id").cast("string")),
+        ("bank_links", "item_id", links, c("item_id")),
+        ("bank_accounts", "account_id", accounts, c("account_id")),
+        ("bank_txns", "transaction_id", txns, c("transaction_id")),
+        ("sync_state", "item_id", state, c("item_id")),
+        ("budgets", "user_id_category", budgets, pair),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    keys = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), k.alias("_k")) for t, r, df, k in rules],
+    )
+    held = keys.where(c("_k").isNotNull()).groupBy("table_name", "rule", "_k").agg(_count().alias("_n"))
+    per_rule = held.groupBy("table_name", "rule").agg(F.count_if(c("_n") > 1).alias("violations"))
+    names = users.sparkSession.createDataFrame([(t, r) for t, r, _, _ in rules], "table_name string, rule string")
+    return names.join(per_rule, ["table_name", "rule"], "left").select(
+        "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def snapshot_item_id(item: Column | str = "item") -> Column:
