@@ -63,6 +63,13 @@ class _Lines:
             self.add([line])
         self.gap = max(self.gap, gap)
 
+    def keep(self) -> None:
+        """Ends the line with its spaces as they are."""
+        line = "".join(self.words).rstrip()
+        self.words = []
+        if line:
+            self.add([line])
+
     def add(self, lines: list[str]) -> None:
         if self.done:
             self.done += [""] * self.gap
@@ -110,6 +117,8 @@ def visible_text(page: str | None) -> str:
                 unseen = unseen if len(stack) >= unseen else 0
                 continue
             flow = flows[-1]
+            if pre:
+                flow.keep()
             if name in ("td", "th") and tables and len(flows) > 1:
                 flow.end()
                 flows.pop()
@@ -193,10 +202,7 @@ def visible_text(page: str | None) -> str:
                 *whole, last = text.split("\n")
                 for line in whole:
                     flows[-1].words.append(line)
-                    kept = "".join(flows[-1].words).rstrip()
-                    flows[-1].words = []
-                    if kept:
-                        flows[-1].add([kept])
+                    flows[-1].keep()
                 flows[-1].words.append(last)
             else:
                 flows[-1].write(text)
