@@ -32,23 +32,28 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def deal(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """One row per bucket that gets records; 64-bit columns travel as two halves, which compress better."""
+    """One row per bucket that gets records.
+
+    Records are sorted by their first signed 64-bit column (an id), such columns hold differences, and each
+    column's first bytes come first, then its second ones: what is not a hash compresses to little.
+    """
     bucket = (mix(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
+    ids = next(c for c in columns if c.dtype == np.int64)
+    order = np.lexsort((ids, bucket))
     found, starts = np.unique(bucket[order], return_index=True)
-    halves = [half[order] for column in columns for half in _halves(column)]
     ends = np.append(starts[1:], len(order))
-    blobs = [b"".join(h[s:e].tobytes() for h in halves) for s, e in zip(starts, ends)]
+    planes = []
+    for column in columns:
+        column = column[order]
+        if column.dtype == np.int64:
+            steps = np.diff(column, prepend=0)
+            steps[starts] = column[starts]
+            column = steps
+        planes.append(np.ascontiguousarray(column).view(np.uint8).reshape(len(order), -1))
+    blobs = [b"".join([p[s:e].T.tobytes() for p in planes]) for s, e in zip(starts, ends)]
     return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(blobs, pa.binary())], schema=ARROW_SCHEMA)
 
 
-def _halves(column: np.ndarray) -> list[np.ndarray]:
-    if column.dtype.itemsize != 8:
-        return [column]
-    pair = np.ascontiguousarray(column).view(np.uint32).reshape(-1, 2)
-    return [pair[:, 0], pair[:, 1]]
-
-
 def gather(batches: Iterable[pa.RecordBatch], dtypes: list[str]) -> list[np.ndarray]:
     """All records of a task's rows, one array per column."""
     kinds = [np.dtype(d) for d in dtypes]
@@ -56,14 +61,11 @@ def gather(batches: Iterable[pa.RecordBatch], dtypes: list[str]) -> list[np.ndar
     parts: list[list[np.ndarray]] = [[] for _ in kinds]
     for batch in batches:
         for blob in batch.column("records"):
-            data = blob.as_buffer()
-            n, at = data.size // width, 0
+            data = np.frombuffer(blob.as_buffer(), np.uint8)
+            n, at = len(data) // width, 0
             for part, kind in zip(parts, kinds):
-                if kind.itemsize != 8:
-                    part.append(np.frombuffer(data, kind, n, at))
-                else:
-                    halves = np.frombuffer(data, np.uint32, 2 * n, at).reshape(2, n)
-                    part.append(np.ascontiguousarray(halves.T).view(kind).ravel())
+                column = np.ascontiguousarray(data[at : at + n * kind.itemsize].reshape(-1, n).T).view(kind).ravel()
+                part.append(np.cumsum(column) if kind == np.int64 else column)
                 at += n * kind.itemsize
     return [np.concatenate(p) if p else np.empty(0, k) for p, k in zip(parts, kinds)]
 
