@@ -9,8 +9,8 @@ it differs by one shingle, so it counts twice in the pigeonhole. The mix per ban
 chance of a set with too many empty segments is below one in a million; those few sets meet in a group
 of their own, so none is missed.
 
-Sets that share a segment are compared by a 256-bit parity sketch, which never rejects a similar pair,
-and the pairs left are verified on the full sets. Equal sets are one set from the start. Links are
+Sets that share a segment are compared by parity sketches, first of 256 and then of 4096 bits, which never
+reject a similar pair, and the pairs left are verified on the full sets. Equal sets are one set from the start. Links are
 needed only between groups that are not yet connected: a first pass verifies a spanning forest of each
 segment's group, a second one every remaining pair across components.
 """
@@ -31,6 +31,7 @@ from spendlake.llm.packed import SCHEMA, bucket_count, by_bucket, deal, gather,
 from spendlake.llm.shingles import pieces, shingle_sets
 
 SKETCH = 256
+WIDE = 4096
 SMALL_GROUP = 16
 MAX_BANDS = 60
 ENTRY = ["u8", "u8", "i8"]  # segment fingerprint, set fingerprint, document
@@ -181,14 +182,18 @@ def _describe(width: int):
             wanted = np.asarray(batch.column("blocks").is_valid())
             picked = wanted[row]
             rank = np.cumsum(wanted) - 1
-            bits = np.bincount(rank[row[picked]] * SKETCH + (shingle[picked] % np.uint64(SKETCH)).astype(np.int64), minlength=int(wanted.sum()) * SKETCH)
-            packed = np.packbits((bits & 1).astype(np.uint8).reshape(-1, SKETCH), axis=1)
+            bit = (shingle[picked] % np.uint64(WIDE)).astype(np.int64)
+            wide = np.zeros((int(wanted.sum()), WIDE // 64), np.uint64)
+            np.bitwise_xor.at(wide.reshape(-1), rank[row[picked]] * (WIDE // 64) + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
+            narrow = np.bitwise_xor.reduce(wide.reshape(len(wide), -1, SKETCH // 64), axis=1)
             offsets = np.zeros(n + 1, np.int32)
             np.cumsum(np.where(wanted, size, 0), out=offsets[1:])
             sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle[picked].view(np.int64)))
-            sketch = [packed[rank[k]].tobytes() if wanted[k] else None for k in range(n)]
-            columns = [batch.column("id"), pa.array(size.astype(np.int64)), pa.array(marks.view(np.int64)), batch.column("blocks"), pa.array(sketch, pa.binary()), sets]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "mark", "blocks", "sketch", "shingles"])
+            sketch = [narrow[rank[k]].tobytes() if wanted[k] else None for k in range(n)]
+            places = np.concatenate(([0], np.cumsum(wanted))).astype(np.int32) * (WIDE // 64)
+            wide = pa.ListArray.from_arrays(pa.array(places), pa.array(wide.view(np.int64).ravel()))
+            columns = [batch.column("id"), pa.array(size.astype(np.int64)), pa.array(marks.view(np.int64)), batch.column("blocks"), pa.array(sketch, pa.binary()), wide, sets]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "mark", "blocks", "sketch", "wide", "shingles"])
 
     return work
 
@@ -265,18 +270,21 @@ def similar_documents(documents: DataFrame, percent: int = 90, width: int = 3, i
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     entries = docs.mapInArrow(_index(width, percent, buckets), SCHEMA)
     blocks = by_bucket(by_bucket(entries, _blocks(buckets), SCHEMA), _blocks_of_documents, "id long, blocks binary")
-    described = docs.join(blocks, "id", "left").mapInArrow(_describe(width), "id long, size long, mark long, blocks binary, sketch binary, shingles array<bigint>")
+    described = docs.join(blocks, "id", "left").mapInArrow(_describe(width), "id long, size long, mark long, blocks binary, sketch binary, wide array<bigint>, shingles array<bigint>")
     described = stored(described)
     members = described.where("blocks IS NOT NULL")
 
     def verified(component: DataFrame, forest: bool) -> DataFrame:
         sent = by_bucket(component.mapInArrow(_send(buckets), SCHEMA), _pairs(percent, forest), "a long, b long").distinct()
-        sets = members.select("id", "shingles")
-        both = sent.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        sketches, sets = members.select("id", "size", "wide"), members.select("id", "shingles")
+        both = sent.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
+        differ = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, k: n + k)
+        close = stored(both.where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b"))
+        both = close.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         common = F.size(F.array_intersect("x", "y"))
         return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    slim = members.drop("shingles")
+    slim = members.drop("shingles", "wide")
     first = stored(verified(slim.withColumn("component", F.col("id")), True))
     joined = slim.join(connected_components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
     links = first.union(verified(joined, False))

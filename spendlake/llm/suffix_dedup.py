@@ -32,6 +32,7 @@ DIRECT, REMOVE = 1, 2
 RUN = ["u8", "u8", "i8", "u4", "u1", "u1"]  # first digit, second digit, document, start, further suffixes, flag
 SPAN = ["i8", "u4", "u4", "u1"]  # document, start, end, still undecided
 SUFFIX = ["u8", "u4", "i8", "u4", "u4"]  # last digit, more of the first digit, document, start, end (0: not decided)
+SPANS = "array<struct<start:int,end:int>>"
 PER_TASK = 4  # runs of one first digit that a batch sends to its group; the others are undecided without asking
 
 _rng = np.random.default_rng(20240229)
@@ -280,13 +281,13 @@ def repeated_spans(documents: DataFrame, length: int = 100, id_col: str = "doc_i
     Rows that share an id count as one document: none repeats another, and spans found in one hold for all.
     """
     buckets = bucket_count(documents.sparkSession)
-    docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    docs = _texts_of(documents, id_col, text_col)
     runs = docs.mapInArrow(_first_digit(length, buckets), SCHEMA)
     spans = by_bucket(runs, _second_digit(length, buckets), SCHEMA)
     asked = by_bucket(spans, _per_document, "id long, done binary, open binary")
-    suffixes = docs.join(asked, "id").mapInArrow(_last_digit(length, buckets), SCHEMA)
+    suffixes = docs.join(asked, docs[id_col] == asked["id"]).select("id", F.col(text_col).alias("text"), "done", "open").mapInArrow(_last_digit(length, buckets), SCHEMA)
     spans = by_bucket(suffixes, _equal_suffixes(length, buckets), SCHEMA)
-    return by_bucket(spans, _span_lists, "id long, spans array<struct<start:int,end:int>>")
+    return by_bucket(spans, _span_lists, f"id long, spans {SPANS}")
 
 
 def _span_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,11 +309,22 @@ def cut_spans(text: Column, spans: Column) -> Column:
 def remove_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with two more columns: `removed_spans` (empty array if none) and `kept_bytes`, what is left.
 
-    Every row and column of the input stays; columns of those two names are replaced.
+    Every row and column of the input stays; columns of those two names are replaced. Rows that share an id
+    keep their own text, but take the other columns from one of them.
     """
-    spans = repeated_spans(documents, length, id_col, text_col)
     own = documents.drop("removed_spans", "kept_bytes")
-    found = spans.select(F.col("id").alias("_span_id"), F.col("spans").alias("removed_spans"))
-    joined = own.join(found, own[id_col] == found["_span_id"], "left").drop("_span_id")
-    joined = joined.withColumn("kept_bytes", cut_spans(F.col(text_col), F.col("removed_spans")))
-    return joined.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast("array<struct<start:int,end:int>>")))
+    spans = repeated_spans(own, length, id_col, text_col).select(F.col("id").alias("_id"), F.col("spans").alias("removed_spans"))
+    docs = _texts_of(own, id_col, text_col)
+    cut = docs.join(spans, docs[id_col] == spans["_id"], "left").drop("_id")
+    others = own.drop(text_col)
+    if len(others.columns) > 1:
+        cut = cut.join(others.dropDuplicates([id_col]), id_col)
+    nameless = own.where(F.col(id_col).isNull()).withColumn("removed_spans", F.lit(None).cast(SPANS))
+    cut = cut.select(*own.columns, "removed_spans").unionByName(nameless)
+    cut = cut.withColumn("kept_bytes", cut_spans(F.col(text_col), F.col("removed_spans")))
+    return cut.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
+
+
+def _texts_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and texts, always by the same plan: Spark then shuffles them once for both joins that need them."""
+    return documents.select(id_col, text_col).where(F.col(id_col).isNotNull())
