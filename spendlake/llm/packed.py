@@ -13,15 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-BUCKETS_PER_PARTITION = 8
 BLOCK = 1024
 SCHEMA = "bucket int, records binary"
 ARROW_SCHEMA = pa.schema([("bucket", pa.int32()), ("records", pa.binary())])
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets for one shuffle: several per shuffle partition, so that partitions come out even."""
-    return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets for one shuffle: one per shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,8 +71,7 @@ def gather(batches: Iterable[pa.RecordBatch], dtypes: list[str]) -> list[np.ndar
 
 def by_bucket(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Brings the rows of each bucket together and applies `work` to each partition."""
-    n = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(n, "bucket").mapInArrow(work, schema)
+    return frame.repartitionById(bucket_count(frame.sparkSession), "bucket").mapInArrow(work, schema)
 
 
 def group_starts(*sorted_keys: np.ndarray) -> np.ndarray:

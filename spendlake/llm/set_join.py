@@ -9,7 +9,7 @@ it differs by one shingle, so it counts twice in the pigeonhole. The mix per ban
 chance of a set with too many empty segments is below one in a million; those few sets meet in a group
 of their own, so none is missed.
 
-Sets that share a segment are compared by parity sketches, first of 256 and then of 4096 bits, which never
+Sets that share a segment are compared by parity sketches, first of 1024 and then of 4096 bits, which never
 reject a similar pair, and the pairs left are verified on the full sets. Equal sets are one set from the start. Links are
 needed only between groups that are not yet connected: a first pass verifies a spanning forest of each
 segment's group, a second one every remaining pair across components.
@@ -30,7 +30,7 @@ from spendlake.llm.components import connected_components, spanning_pairs, store
 from spendlake.llm.packed import SCHEMA, bucket_count, by_bucket, deal, gather, group_starts, mix, split_groups
 from spendlake.llm.shingles import pieces, shingle_sets
 
-SKETCH = 256
+SKETCH = 1024
 WIDE = 4096
 SMALL_GROUP = 16
 MAX_BANDS = 60
