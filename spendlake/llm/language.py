@@ -20,6 +20,7 @@ from spendlake.llm.shingles import pieces
 from spendlake.llm.suffix_dedup import _text_buffers
 
 ROWS = 1 << 15
+PIECE = 1 << 21
 UNKNOWN = "und"
 
 
@@ -65,7 +66,7 @@ def _ranked(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in pieces(batch, "text"):
+        for part in pieces(batch, "text", PIECE):
             yield from (part.slice(k, ROWS) for k in range(0, part.num_rows, ROWS))
 
 

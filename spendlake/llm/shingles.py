@@ -20,12 +20,12 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
-def pieces(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Splits a batch so that each part holds about 8 MB of text, or one longer text."""
-    ends = np.cumsum(_text_buffers(batch.column(text))[1][1:] - _text_buffers(batch.column(text))[1][:-1])
+def pieces(batch: pa.RecordBatch, text: str, size: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """Splits a batch so that each part holds about `size` bytes of text, or one longer text."""
+    ends = np.cumsum(np.diff(_text_buffers(batch.column(text))[1]))
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PIECE, "right")))
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
         yield batch.slice(at, to - at)
         at = to
 
