@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Every Unicode white space character (tab, no-break space, ideographic space, ...).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # An optional sign, digits with an optional fraction, and an optional exponent.
-_NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INTEGER_TEXT = r"^-?[0-9]{1,19}$"
+_NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER_TEXT = r"^-?[0-9]{1,19}\z"
 
 REAUTH_ERROR = "ITEM_LOGIN_REQUIRED"
 

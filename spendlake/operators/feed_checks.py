@@ -38,7 +38,7 @@ def validate_sync_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
     row_flags = pages.select(
         *PAGE_KEY,
         # A digest of the whole landed row: copies are compared without holding page bodies.
-        F.sha2(F.to_json(F.struct(*pages.columns)), 256).alias("_row"),
+        F.sha2(F.to_json(F.struct(*pages.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256).alias("_row"),
         ((F.col("run_seq") < 0) | (F.col("page_seq") < 0)).alias("_bad_pos"),
         (_bad_entries("added") | _bad_entries("modified")).alias("_bad_entry"),
         (F.col("error").isNotNull() & has_changes).alias("_err_changes"),

@@ -10,8 +10,8 @@ Merge rules. Applied entries are ordered by run_seq, page_seq, then added,
 modified, removed, then list position; per transaction id the last entry
 wins. An add or modification makes the entry the whole row (unknown ids are
 inserted); a removal deletes it. Removals with a NULL, empty or unknown id do
-nothing. The winner per id is a ``max_by`` aggregate, so it is computed with a
-map-side partial aggregate instead of a sort of all entries.
+nothing. The winner per id is a ``max_by`` aggregate: entries are sorted by id,
+but each task sends on only one entry per id.
 """
 
 from __future__ import annotations

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.columns import owner_id
-from spendlake.operators import accounts as acc
 from spendlake.operators import checks, feed_checks, reports, sync, users
 from spendlake.plans import jobs
 from spendlake.plans.store import TableStore
@@ -202,8 +201,7 @@ def run_status(spark, root):
 
 
 def apply_changes(spark, root):
-    t = _t(spark, root)
-    return sync.apply_changes(t.bank_txns, t.sync_pages, t.sync_state)
+    return jobs.apply_pages(_seeded(spark, root, "apply-changes"), _t(spark, root).sync_pages)
 
 
 def assign_seq(spark, root):
@@ -238,8 +236,7 @@ def sync_positions(spark, root):
 
 
 def upsert_accounts(spark, root):
-    t = _t(spark, root)
-    return acc.upsert_accounts(t.bank_accounts, t.account_snapshots)
+    return jobs.refresh_accounts(_seeded(spark, root, "accounts"), _t(spark, root).account_snapshots)
 
 
 # ----- jobs ---------------------------------------------------------------------------------
@@ -259,20 +256,19 @@ def daily_sync_job(spark, root):
 def backfill_users(spark, root):
     t = _t(spark, root)
     store = _seeded(spark, root, "backfill")
-    chosen = t.app_users.select("user_id")
-    return jobs.run_sync(
-        store, t.sync_pages, t.account_snapshots, store.root + "/files", EXPORT_PREFIX, EXPORT_TIME, chosen, True
-    )
+    return jobs.backfill(store, t.sync_pages, t.account_snapshots, store.root + "/files", EXPORT_PREFIX, EXPORT_TIME)
 
 
 def _export(spark, root, dataset: str):
     t = _t(spark, root)
-    base = work_dir(spark, f"export-{dataset}")
+    store = _seeded(spark, root, f"export-{dataset}")
     listed_t = reports.list_transactions(*_ledger(t))
     listed_a = reports.list_accounts(t.bank_accounts, t.bank_links)
     rows = listed_t if dataset == "transactions" else listed_a
-    folder = f"{base}/{export.run_folder(EXPORT_PREFIX, dataset, EXPORT_TIME)}"
+    folder = f"{store.root}/files/{export.run_folder(EXPORT_PREFIX, dataset, EXPORT_TIME)}"
     export.write_user_csv(rows, folder, dataset, export.writer_count(spark, t.app_users.count()))
+    manifest = export.export_manifest(t.app_users, listed_t, listed_a, EXPORT_PREFIX, EXPORT_TIME)
+    store.commit({"export_manifest": manifest.where(F.col("dataset") == dataset)})
     return export.read_user_csv(spark, folder, dataset)
 
 

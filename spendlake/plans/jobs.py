@@ -206,6 +206,8 @@ def run_sync(
     ``user_ids`` restricts the job to those users' links (their pages and snapshots only);
     with ``reset_cursor`` their links first lose their saved position, so every landed run
     of theirs is consumed again. Links of other users and their sync_state are untouched.
+    The files lie in a new folder below ``export_base``, which ``exported_files`` names; the
+    locations in the manifest start there.
     """
     users = store.read("app_users")
     links = store.read("bank_links")
@@ -216,8 +218,8 @@ def run_sync(
         pages = pages.join(items, "item_id", "left_semi")
         tagged = snapshots.withColumn("_item", snapshot_item_id())
         snapshots = tagged.join(items.withColumnRenamed("item_id", "_item"), "_item", "left_semi").drop("_item")
-        if reset_cursor:
-            state = reset_cursors(state, links, user_ids).drop("reset")
+    if reset_cursor:
+        state = reset_cursors(state, links, users if user_ids is None else user_ids).drop("reset")
     runs = run_states(pages, state).persist()
     staged = store.begin()
     store.stage_table(staged, "bank_accounts", upsert_accounts(store.read("bank_accounts"), snapshots))
@@ -227,7 +229,10 @@ def run_sync(
     accounts_after = store.read_staged(staged, "bank_accounts")
     listed_t = list_transactions(txns_after, accounts_after, links, chosen_users)
     listed_a = list_accounts(accounts_after, links, chosen_users)
-    export_tables(export_base, prefix, run_time, listed_t, listed_a, chosen_users.count())
+    # Every attempt exports below a folder of its own, so a retry neither meets nor trusts older files.
+    base = f"{export_base.rstrip('/')}/{staged.attempt}"
+    export_tables(base, prefix, run_time, listed_t, listed_a, chosen_users.count())
+    store.set_meta(staged, "export_manifest", {"base": base})
     store.stage_table(staged, "export_manifest", export_manifest(chosen_users, listed_t, listed_a, prefix, run_time))
     report = sync_report(chosen_users, links, snapshots, runs, listed_t, listed_a)
     store.stage_table(staged, "sync_report", report)
@@ -236,6 +241,42 @@ def run_sync(
     return store.read("sync_report")
 
 
+def exported_files(store: TableStore) -> str | None:
+    """The folder that the published export manifest's locations start from."""
+    return store.meta("export_manifest").get("base")
+
+
+def backfill(
+    store: TableStore,
+    pages: DataFrame,
+    snapshots: DataFrame,
+    export_base: str,
+    prefix: str,
+    run_time: dt.datetime,
+    user_ids=None,
+    reset_cursor: bool = True,
+) -> DataFrame:
+    """Consume every landed run of the chosen users again (default: all registered users)."""
+    chosen = store.read("app_users").select("user_id") if user_ids is None else user_ids
+    return run_sync(store, pages, snapshots, export_base, prefix, run_time, chosen, reset_cursor)
+
+
+def apply_pages(store: TableStore, pages: DataFrame) -> DataFrame:
+    """Merge landed pages into the ledger; it is published in one commit with the moved cursors."""
+    state = store.read("sync_state")
+    staged = store.begin()
+    stage_ledger(store, staged, applied_entries(pages, run_states(pages, state)))
+    store.stage_table(staged, "sync_state", advance_cursors(state, pages))
+    store.publish(staged)
+    return store.read(LEDGER)
+
+
+def refresh_accounts(store: TableStore, snapshots: DataFrame) -> DataFrame:
+    """Publish the accounts table brought up to date by the newest snapshots."""
+    store.commit({"bank_accounts": upsert_accounts(store.read("bank_accounts"), snapshots)})
+    return store.read("bank_accounts")
+
+
 def quarantine_pages(store: TableStore, pages: DataFrame, links: DataFrame) -> DataFrame:
     """Validate landed pages; accepted pages and the quarantine (with reasons) are published together."""
     checks = validate_sync_pages(pages, links)

@@ -121,3 +121,42 @@ def test_read_ledger_prunes_months(spark, scratch):
     inside = store.read("bank_txns").where(F.col("date").between(lo, hi)).count()
     assert window.where(F.col("date").between(lo, hi)).count() == inside
     assert window.where(~F.col("date").between(F.lit("2026-02-01"), F.lit("2026-03-31"))).count() == 0
+
+
+def test_a_retry_exports_anew_and_the_manifest_matches_its_files(spark, scratch):
+    t = Tables(spark, str(FOLDER))
+    users = [r[0] for r in t.app_users.orderBy("user_id").select("user_id").limit(8).collect()]
+    store = seeded(spark, f"{scratch}/store")
+    for chosen in (users[:4], users[4:]):
+        jobs.run_sync(store, t.sync_pages, t.account_snapshots, f"{scratch}/files", "exports/", RUN, chosen)
+        for r in store.read("export_manifest").where("status = 'ok'").collect():
+            written = spark.read.option("header", True).option("multiLine", True).csv(f"{jobs.exported_files(store)}/{r.location}")
+            assert r.user_id in chosen and written.count() == r.rows_uploaded
+
+
+def test_backfill_without_users_replays_every_run(spark, scratch):
+    t = Tables(spark, str(FOLDER))
+    store = seeded(spark, f"{scratch}/store")
+    jobs.apply_pages(store, t.sync_pages)
+    again = jobs.run_sync(store, t.sync_pages, t.account_snapshots, f"{scratch}/files", "exports/", RUN)
+    assert not again.agg(F.sum("added_count")).first()[0]
+    replayed = jobs.backfill(store, t.sync_pages, t.account_snapshots, f"{scratch}/files", "exports/", RUN)
+    assert replayed.agg(F.sum("added_count")).first()[0] > 0
+
+
+def test_integer_text_ends_with_its_last_digit(spark):
+    from spendlake.functions.columns import owner_id
+
+    rows = spark.createDataFrame([("12",), ("12\n",), ("-3",)], "t string").select(owner_id(F.col("t")))
+    assert [r[0] for r in rows.collect()] == [12, None, -3]
+
+
+def test_page_copies_that_differ_by_microseconds_conflict(spark):
+    from spendlake.operators.feed_checks import validate_sync_pages
+    from spendlake.sources.schemas import SYNC_PAGES
+
+    page = {"item_id": "i", "run_seq": 0, "page_seq": 0, "landed_at": dt.datetime(2026, 6, 1, 13, 0, 0, 1)}
+    row = lambda **change: tuple((page | change).get(name) for name in SYNC_PAGES.fieldNames())
+    pages = spark.createDataFrame([row(), row(landed_at=dt.datetime(2026, 6, 1, 13, 0, 0, 6))], SYNC_PAGES)
+    links = spark.createDataFrame([("i",)], "item_id string")
+    assert [r.reason for r in validate_sync_pages(pages, links).collect()] == ["conflicting_copies"]
