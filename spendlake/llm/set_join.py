@@ -241,7 +241,11 @@ def _pairs(percent: int, forest: bool):
             for k in range(0, len(a), 1 << 18):
                 x, y = a[k : k + (1 << 18)], b[k : k + (1 << 18)]
                 ok = close(x, y, *about)
-                found.append((x[ok], y[ok]))
+                x, y = x[ok], y[ok]
+                if forest:  # each row's first partner is enough for now
+                    x, y = x[by := np.lexsort((x, y))], y[by]
+                    x, y = x[first := group_starts(y)], y[first]
+                found.append((x, y))
         for s, n in zip(at[count > SMALL_GROUP], count[count > SMALL_GROUP]):
             rows = np.arange(s, s + n)
             links = np.zeros((n, n), bool)
