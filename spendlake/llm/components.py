@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.session import checkpoint_root
+from spendlake.session import checkpoint_root, work_dir
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -15,6 +15,13 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """The frame as a table below the checkpoint folder: Spark knows its size and picks joins by it."""
+    path = work_dir(frame.sparkSession, "frame")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`id` and `component`, the smallest id it can reach, for every id in `links` (long columns `a`, `b`).
 

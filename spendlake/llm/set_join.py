@@ -9,10 +9,10 @@ it differs by one shingle, so it counts twice in the pigeonhole. The mix per ban
 chance of a set with too many empty segments is below one in a million; those few sets meet in a group
 of their own, so none is missed.
 
-Sets that share a segment are compared by parity sketches, first of 1024 and then of 4096 bits, which never
-reject a similar pair, and the pairs left are verified on the full sets. Equal sets are one set from the start. Links are
-needed only between groups that are not yet connected: a first pass verifies a spanning forest of each
-segment's group, a second one every remaining pair across components.
+Sets that share a segment are compared by parity sketches as wide as their size asks for, which never reject a
+similar pair, and the pairs left are verified on the full sets. Equal sets are one set from the start, and segments
+that the same sets share are one group. Links are needed only between groups that are not yet connected: a first
+pass verifies a spanning forest of each group, a second one every remaining pair across components.
 """
 
 from __future__ import annotations
@@ -26,16 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.components import connected_components, spanning_pairs, stored
-from spendlake.llm.packed import SCHEMA, bucket_count, by_bucket, deal, gather, group_starts, mix, split_groups
+from spendlake.llm.components import connected_components, stored, written
+from spendlake.llm.packed import ARROW_SCHEMA, SCHEMA, bucket_count, by_bucket, deal, gather, group_starts, mix, split_groups
 from spendlake.llm.shingles import pieces, shingle_sets
 
-SKETCH = 1024
-WIDE = 4096
+SKETCHES = 6  # sketches have 8, 16, ... 256 words of 64 bits
 SMALL_GROUP = 16
 MAX_BANDS = 60
 ENTRY = ["u8", "u8", "i8"]  # segment fingerprint, set fingerprint, document
-MEMBER = ["u8", "u1", "i8", "i8", "u4", *["u8"] * (SKETCH // 64)]  # block, side, document, component, size, sketch
+MEMBER = ["u8", "u1", "i8", "i8", "u4"]  # block, side, document, component, size; then the sketch's words
 
 
 @lru_cache
@@ -153,111 +152,168 @@ def _blocks(buckets: int):
         key, doc = key[new], doc[new]
         source, block, side = split_groups(key)
         if len(block):
-            yield deal(doc[source], [doc[source], block, side], buckets)
+            block, doc, side = _named_by_members(block, doc[source], side)
+            yield deal(doc, [doc, block, side], buckets)
 
     return work
 
 
+def _named_by_members(block: np.ndarray, doc: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks renamed after their members, each once: similar sets share many segments, and these form one block."""
+    order = np.argsort(block, kind="stable")
+    block, doc, side = block[order], doc[order], side[order]
+    new = group_starts(block)
+    names = mix(np.add.reduceat(mix(doc.astype(np.uint64) * np.uint64(4) + side), np.flatnonzero(new)))
+    return _distinct(names[np.cumsum(new) - 1], doc, side)
+
+
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    order = np.lexsort(columns[::-1])
+    columns = tuple(c[order] for c in columns)
+    new = group_starts(*columns)
+    return tuple(c[new] for c in columns)
+
+
 def _blocks_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     doc, block, side = gather(batches, ["i8", "u8", "u1"])
     if not len(doc):
         return
-    order = np.argsort(doc, kind="stable")
-    doc, block, side = doc[order], block[order], side[order]
+    doc, block, side = _distinct(doc, block, side)
     at = np.flatnonzero(group_starts(doc))
     ends = np.append(at[1:], len(doc))
     blobs = [block[s:e].tobytes() + side[s:e].tobytes() for s, e in zip(at, ends)]
     yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(blobs, pa.binary())], ["id", "blocks"])
 
 
-def _describe(width: int):
-    """Size and fingerprint of every document's set; sketch and full set of those that share a segment."""
+def _sketch_kind(size: np.ndarray, percent: int) -> np.ndarray:
+    """Number of the sketch that tells sets of this size apart: four bits for each shingle in which similar ones may differ."""
+    bits = 8 * (100 - percent) * size / (100 + percent)
+    return np.clip(np.ceil(np.log2(np.maximum(bits, 1) / 512)), 0, SKETCHES - 1).astype(np.int64)
+
+
+def _describe(width: int, percent: int):
+    """Size, fingerprint and sketch of every document's set."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b, "text")):
-            n = batch.num_rows
             row, shingle = shingle_sets(batch.column("text"), width)
-            size = np.bincount(row, minlength=n)
-            marks = _fingerprints(row, shingle, n)
-            wanted = np.asarray(batch.column("blocks").is_valid())
-            picked = wanted[row]
-            rank = np.cumsum(wanted) - 1
-            bit = (shingle[picked] % np.uint64(WIDE)).astype(np.int64)
-            wide = np.zeros((int(wanted.sum()), WIDE // 64), np.uint64)
-            np.bitwise_xor.at(wide.reshape(-1), rank[row[picked]] * (WIDE // 64) + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
-            narrow = np.bitwise_xor.reduce(wide.reshape(len(wide), -1, SKETCH // 64), axis=1)
-            offsets = np.zeros(n + 1, np.int32)
-            np.cumsum(np.where(wanted, size, 0), out=offsets[1:])
-            sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle[picked].view(np.int64)))
-            sketch = [narrow[rank[k]].tobytes() if wanted[k] else None for k in range(n)]
-            places = np.concatenate(([0], np.cumsum(wanted))).astype(np.int32) * (WIDE // 64)
-            wide = pa.ListArray.from_arrays(pa.array(places), pa.array(wide.view(np.int64).ravel()))
-            columns = [batch.column("id"), pa.array(size.astype(np.int64)), pa.array(marks.view(np.int64)), batch.column("blocks"), pa.array(sketch, pa.binary()), wide, sets]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "mark", "blocks", "sketch", "wide", "shingles"])
+            size = np.bincount(row, minlength=batch.num_rows)
+            words = np.int64(8) << _sketch_kind(size, percent)
+            ends = np.concatenate(([0], np.cumsum(words)))
+            bit = (shingle % (words[row] * 64).astype(np.uint64)).astype(np.int64)
+            odd = np.bincount(64 * ends[row] + bit, minlength=64 * ends[-1]) % 2
+            sketch = np.packbits(odd.astype(bool), bitorder="little")
+            sketches = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(sketch)])
+            marks = _fingerprints(row, shingle, len(size)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size), pa.array(marks), sketches], ["id", "size", "mark", "sketch"])
 
     return work
 
 
-def _send(buckets: int):
+def _full_sets(width: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blobs = batch.column("blocks").to_pylist()
-            counts = np.array([len(b) // 9 for b in blobs], np.int64)
-            if not counts.sum():
-                continue
-            block = np.concatenate([np.frombuffer(b, np.uint64, n) for b, n in zip(blobs, counts)])
-            side = np.concatenate([np.frombuffer(b, np.uint8, n, 8 * n) for b, n in zip(blobs, counts)])
-            repeat = lambda name, kind: np.repeat(batch.column(name).to_numpy(zero_copy_only=False).astype(kind), counts)
-            sketch = np.repeat(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(len(blobs), -1), counts, axis=0)
-            yield deal(block, [block, side, repeat("id", np.int64), repeat("component", np.int64), repeat("size", np.uint32), *sketch.T], buckets)
+        for batch in (p for b in batches for p in pieces(b, "text")):
+            row, shingle = shingle_sets(batch.column("text"), width)
+            ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=batch.num_rows)))).astype(np.int32)
+            sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sets], ["id", "shingles"])
 
     return work
 
 
-def _pairs(percent: int, forest: bool):
-    """Pairs of one block that the sketches don't rule out and that aren't connected yet."""
+def _send(percent: int, buckets: int):
+    """Brings the sketches of each block together, those of one width in buckets of their own.
 
-    def close(a: np.ndarray, b: np.ndarray, size, component, side, sketch) -> np.ndarray:
-        differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=-1, dtype=np.int64)
-        x, y = size[a].astype(np.int64), size[b].astype(np.int64)
-        ok = (differ * (100 + percent) <= (100 - percent) * (x + y)) & (100 * np.minimum(x, y) >= percent * np.maximum(x, y))
-        return ok & (component[a] != component[b]) & ((side[a] == 0) | (side[a] != side[b]))
+    A set whose smaller partners have the next narrower sketch is sent with its own sketch folded to that width, too.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, side, doc, component, size, *sketch = gather(batches, MEMBER)
-        if not len(block):
-            return
-        order = np.lexsort((doc, block))
-        block, side, doc, component, size = (c[order] for c in (block, side, doc, component, size))
-        sketch = np.stack(sketch, axis=1)[order]
-        about = (size, component, side, sketch)
+        for batch in batches:
+            size = batch.column("size").to_numpy(zero_copy_only=False)
+            own, least = _sketch_kind(size, percent), _sketch_kind(size * percent // 100, percent)
+            for kind in range(SKETCHES):
+                for folded in (False, True):
+                    rows = np.flatnonzero((own == kind + 1) & (least <= kind) if folded else own == kind)
+                    if not len(rows):
+                        continue
+                    part = batch.take(pa.array(rows))
+                    sketch = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
+                    if folded:
+                        sketch = np.bitwise_xor.reduce(sketch.reshape(len(rows), 2, -1), axis=1)
+                    yield _members(part, sketch, kind * buckets, buckets)
+
+    return work
+
+
+def _members(part: pa.RecordBatch, sketch: np.ndarray, first_bucket: int, buckets: int) -> pa.RecordBatch:
+    blobs = part.column("blocks").to_pylist()
+    counts = np.array([len(b) // 9 for b in blobs], np.int64)
+    block = np.concatenate([np.frombuffer(b, np.uint64, n) for b, n in zip(blobs, counts)])
+    side = np.concatenate([np.frombuffer(b, np.uint8, n, 8 * n) for b, n in zip(blobs, counts)])
+    repeat = lambda name, kind: np.repeat(part.column(name).to_numpy(zero_copy_only=False).astype(kind), counts)
+    columns = [block, side, repeat("id", np.int64), repeat("component", np.int64), repeat("size", np.uint32)]
+    dealt = deal(block, [*columns, *np.repeat(sketch, counts, axis=0).T], buckets)
+    return dealt.set_column(0, "bucket", pa.array(dealt.column(0).to_numpy() + np.int32(first_bucket)))
+
+
+def _pairs(percent: int, forest: bool, buckets: int):
+    """Pairs of one block that the sketches don't rule out and that aren't connected yet."""
+
+    def close(k: int, others: np.ndarray, about: tuple[np.ndarray, ...]) -> np.ndarray:
+        """Which of the other rows, sorted by size and none smaller than row k, may be similar to it."""
+        size, component, side, sketch = about
+        others = others[: np.searchsorted(size[others], 100 * size[k] // percent, "right")]
+        others = others[(component[others] != component[k]) & ((side[others] == 0) | (side[others] != side[k]))]
+        differ = np.bitwise_count(sketch[others] ^ sketch[k]).sum(axis=-1, dtype=np.int64)
+        return others[differ * (100 + percent) <= (100 - percent) * (size[others] + size[k])]
+
+    def small_groups(starts: np.ndarray, n: int, about: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        size, component, side, sketch = about
+        i, j = np.triu_indices(n, 1)
+        a, b = (starts[:, None] + i).ravel(), (starts[:, None] + j).ravel()
+        ok = (100 * size[a] >= percent * size[b]) & (component[a] != component[b]) & ((side[a] == 0) | (side[a] != side[b]))
+        a, b = a[ok], b[ok]
+        step = (1 << 21) // sketch.shape[1]
+        for k in range(0, len(a), step):
+            x, y = a[k : k + step], b[k : k + step]
+            differ = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=-1, dtype=np.int64)
+            ok = differ * (100 + percent) <= (100 - percent) * (size[x] + size[y])
+            x, y = x[ok], y[ok]
+            if forest:  # each row's first partner is enough for now
+                x, y = x[by := np.lexsort((x, y))], y[by]
+                x, y = x[first := group_starts(y)], y[first]
+            yield x, y
+
+    def large_group(rows: np.ndarray, about: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        while len(rows) > 1:
+            k, rows = rows[0], rows[1:]
+            found = close(k, rows, about)
+            yield np.full(len(found), k), found
+            if forest:  # rows that already have a partner only look for further ones in the second pass
+                rows = np.setdiff1d(rows, found, assume_unique=True)
+
+    def compare(batches: list[pa.RecordBatch], words: int) -> np.ndarray:
+        block, side, doc, component, size, *sketch = gather(batches, [*MEMBER, *["u8"] * words])
+        order = np.lexsort((doc, size, block))
+        block, side, doc, component, size = (c[order] for c in (block, side, doc, component, size.astype(np.int64)))
+        about = (size, component, side, np.stack(sketch, axis=1)[order])
         at = np.flatnonzero(group_starts(block))
         count = np.diff(np.append(at, len(block)))
-        found = []
+        found = [(np.empty(0, np.int64),) * 2]
         for n in np.unique(count[(count > 1) & (count <= SMALL_GROUP)]):
-            starts = at[count == n][:, None]
-            i, j = np.triu_indices(n, 1)
-            a, b = (starts + i).ravel(), (starts + j).ravel()
-            for k in range(0, len(a), 1 << 18):
-                x, y = a[k : k + (1 << 18)], b[k : k + (1 << 18)]
-                ok = close(x, y, *about)
-                x, y = x[ok], y[ok]
-                if forest:  # each row's first partner is enough for now
-                    x, y = x[by := np.lexsort((x, y))], y[by]
-                    x, y = x[first := group_starts(y)], y[first]
-                found.append((x, y))
+            found += small_groups(at[count == n], n, about)
         for s, n in zip(at[count > SMALL_GROUP], count[count > SMALL_GROUP]):
-            rows = np.arange(s, s + n)
-            links = np.zeros((n, n), bool)
-            for k in range(n):
-                links[k] = close(np.full(n, s + k), rows, *about)
-            i, j = np.array(spanning_pairs(links) or np.empty((0, 2)), np.int64).reshape(-1, 2).T if forest else np.nonzero(np.triu(links))
-            found.append((s + i, s + j))
-        a, b = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 2
-        a, b = np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])
-        pairs = np.unique(np.stack([a, b], axis=1), axis=0)
-        for k in range(0, len(pairs), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[k : k + 100_000, 0]), pa.array(pairs[k : k + 100_000, 1])], ["a", "b"])
+            found += large_group(np.arange(s, s + n), about)
+        a, b = (np.concatenate(c) for c in zip(*found))
+        return np.unique(np.stack([np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])], axis=1), axis=0)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, ARROW_SCHEMA)
+        kinds = rows.column("bucket").to_numpy() // buckets
+        for kind in np.unique(kinds):
+            pairs = compare(rows.filter(pa.array(kinds == kind)).to_batches(), 8 << int(kind))
+            for k in range(0, len(pairs), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[k : k + 100_000, 0]), pa.array(pairs[k : k + 100_000, 1])], ["a", "b"])
 
     return work
 
@@ -274,23 +330,22 @@ def similar_documents(documents: DataFrame, percent: int = 90, width: int = 3, i
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     entries = docs.mapInArrow(_index(width, percent, buckets), SCHEMA)
     blocks = by_bucket(by_bucket(entries, _blocks(buckets), SCHEMA), _blocks_of_documents, "id long, blocks binary")
-    described = docs.join(blocks, "id", "left").mapInArrow(_describe(width), "id long, size long, mark long, blocks binary, sketch binary, wide array<bigint>, shingles array<bigint>")
-    described = stored(described)
-    members = described.where("blocks IS NOT NULL")
+    described = docs.mapInArrow(_describe(width, percent), "id long, size long, mark long, sketch binary")
+    described = stored(described.join(blocks, "id", "left"))
+    members = described.where("blocks IS NOT NULL").drop("mark")
 
     def verified(component: DataFrame, forest: bool) -> DataFrame:
-        sent = by_bucket(component.mapInArrow(_send(buckets), SCHEMA), _pairs(percent, forest), "a long, b long").distinct()
-        sketches, sets = members.select("id", "size", "wide"), members.select("id", "shingles")
-        both = sent.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
-        differ = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, k: n + k)
-        close = stored(both.where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b"))
+        sent = by_bucket(component.mapInArrow(_send(percent, buckets), SCHEMA), _pairs(percent, forest, buckets), "a long, b long")
+        close = written(sent.distinct())
+        # The pairs are read from files, so Spark knows their size: while few, they go to the texts, not the texts to them.
+        needed = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = docs.join(written(needed), "id", "left_semi").mapInArrow(_full_sets(width), "id long, shingles array<bigint>")
         both = close.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         common = F.size(F.array_intersect("x", "y"))
         return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    slim = members.drop("shingles", "wide")
-    first = stored(verified(slim.withColumn("component", F.col("id")), True))
-    joined = slim.join(connected_components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = stored(verified(members.withColumn("component", F.col("id")), True))
+    joined = members.join(connected_components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
     links = first.union(verified(joined, False))
     return _classes(described.select("id", "size", "mark"), connected_components(links))
 
