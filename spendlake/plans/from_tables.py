@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.columns import owner_id
 from spendlake.operators import checks, feed_checks, reports, sync, users
+from spendlake.operators.ledger import POSTED_SPEND, SpendFilter, restrict_users
 from spendlake.plans import jobs
 from spendlake.plans.store import TableStore
 from spendlake.session import configure, work_dir
@@ -47,72 +48,73 @@ def _ledger(t: Tables):
 
 
 # ----- reports ------------------------------------------------------------------------------
-def spend_by_month(spark, root):
-    return reports.spend_by_month(*_ledger(_t(spark, root)))
+# Each report covers every user unless `user_ids` names some; Spark moves that filter below the aggregation.
+def spend_by_month(spark, root, spend: SpendFilter = POSTED_SPEND, user_ids=None):
+    return restrict_users(reports.spend_by_month(*_ledger(_t(spark, root)), spend), user_ids)
 
 
-def spend_by_day(spark, root):
-    return reports.spend_by_day(*_ledger(_t(spark, root)))
+def spend_by_day(spark, root, spend: SpendFilter = POSTED_SPEND, user_ids=None):
+    return restrict_users(reports.spend_by_day(*_ledger(_t(spark, root)), spend), user_ids)
 
 
-def spend_by_merchant(spark, root):
-    return reports.spend_by_merchant(*_ledger(_t(spark, root)))
+def spend_by_merchant(spark, root, spend: SpendFilter = POSTED_SPEND, limit: int | None = None, user_ids=None):
+    return restrict_users(reports.spend_by_merchant(*_ledger(_t(spark, root)), spend, limit), user_ids)
 
 
-def spend_by_amount_bucket(spark, root):
-    return reports.spend_by_amount_bucket(*_ledger(_t(spark, root)))
+def spend_by_amount_bucket(spark, root, bucket_size: int = 10, spend: SpendFilter = POSTED_SPEND, user_ids=None):
+    return restrict_users(reports.spend_by_amount_bucket(*_ledger(_t(spark, root)), bucket_size, spend), user_ids)
 
 
-def top_merchants(spark, root):
-    return reports.top_merchants(*_ledger(_t(spark, root)))
+def top_merchants(spark, root, limit: int = 10, spend: SpendFilter = POSTED_SPEND, user_ids=None):
+    return restrict_users(reports.top_merchants(*_ledger(_t(spark, root)), limit, spend), user_ids)
 
 
-def recent_transactions(spark, root):
-    return reports.recent_transactions(*_ledger(_t(spark, root)))
+def recent_transactions(spark, root, limit: int = 25, user_ids=None):
+    return restrict_users(reports.recent_transactions(*_ledger(_t(spark, root)), limit), user_ids)
 
 
-def account_balances(spark, root):
+def account_balances(spark, root, user_ids=None):
     t = _t(spark, root)
-    return reports.account_balances(t.bank_accounts, t.bank_links)
+    return restrict_users(reports.account_balances(t.bank_accounts, t.bank_links), user_ids)
 
 
-def last_spend_days(spark, root):
-    return reports.last_spend_days(*_ledger(_t(spark, root)))
+def last_spend_days(spark, root, days: int = 10, user_ids=None):
+    return restrict_users(reports.last_spend_days(*_ledger(_t(spark, root)), days), user_ids)
 
 
-def period_totals(spark, root):
-    return reports.period_totals(*_ledger(_t(spark, root)))
+def period_totals(spark, root, start_date=None, end_date=None, user_ids=None):
+    return restrict_users(reports.period_totals(*_ledger(_t(spark, root)), start_date, end_date), user_ids)
 
 
-def dashboard_summary(spark, root):
+def dashboard_summary(spark, root, user_ids=None):
     t = _t(spark, root)
-    return reports.dashboard_summary(t.app_users, *_ledger(t))
+    return restrict_users(reports.dashboard_summary(t.app_users, *_ledger(t)), user_ids)
 
 
-def list_transactions(spark, root):
-    return reports.list_transactions(*_ledger(_t(spark, root)))
+def list_transactions(spark, root, user_ids=None):
+    return reports.list_transactions(*_ledger(_t(spark, root)), user_ids)
 
 
-def list_accounts(spark, root):
+def list_accounts(spark, root, user_ids=None):
     t = _t(spark, root)
-    return reports.list_accounts(t.bank_accounts, t.bank_links)
+    return reports.list_accounts(t.bank_accounts, t.bank_links, user_ids)
 
 
-def list_links(spark, root):
-    return reports.list_links(_t(spark, root).bank_links)
+def list_links(spark, root, user_ids=None):
+    return reports.list_links(_t(spark, root).bank_links, user_ids)
 
 
-def custom_merchant_view(spark, root):
-    return reports.custom_merchant_view(*_ledger(_t(spark, root)), CUSTOM_VIEW_MERCHANTS)
+def custom_merchant_view(spark, root, merchants=CUSTOM_VIEW_MERCHANTS, user_ids=None):
+    return restrict_users(reports.custom_merchant_view(*_ledger(_t(spark, root)), merchants), user_ids)
 
 
-def budget_vs_actual(spark, root):
+def budget_vs_actual(spark, root, spend: SpendFilter = POSTED_SPEND, user_ids=None):
     t = _t(spark, root)
-    return reports.budget_vs_actual(t.budgets, *_ledger(t))
+    return restrict_users(reports.budget_vs_actual(t.budgets, *_ledger(t), spend), user_ids)
 
 
-def global_top_merchants(spark, root):
-    return reports.global_top_merchants(*_ledger(_t(spark, root)))
+def global_top_merchants(spark, root, limit: int = 100):
+    return reports.global_top_merchants(*_ledger(_t(spark, root)), limit)
 
 
 def currency_mix(spark, root):
