@@ -70,13 +70,25 @@ def orphan_records(
     account_keys = accounts.select("account_id", "item_id").dropDuplicates(["account_id"])
     link_keys = links.select("item_id").distinct()
     user_keys = users.select("user_id").distinct()
-    # One pass over the transactions classifies both missing-account and missing-link rows.
     linked = account_keys.join(link_keys.withColumn("_linked", F.lit(True)), "item_id", "left")
-    txn_parents = txns.select("transaction_id", "account_id").join(
+    # One scan of the transactions serves both of their checks, and a busy account is one row before the join.
+    per_account = txns.groupBy("account_id").agg(_count().alias("_n"), F.min("transaction_id").alias("_first"))
+    txn_parents = per_account.join(
         linked.select("account_id", F.lit(True).alias("_account"), "_linked"), "account_id", "left"
     )
-    txn_no_account = txn_parents.where(F.col("_account").isNull())
-    txn_no_link = txn_parents.where(F.col("_account").isNotNull() & F.col("_linked").isNull())
+    txn_checks = {
+        "txn_without_account": F.col("_account").isNull(),
+        "txn_without_link": F.col("_account").isNotNull() & F.col("_linked").isNull(),
+    }
+    found = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.coalesce(F.sum(F.when(orphaned, F.col("_n"))), F.lit(0)).alias("row_count"),
+            F.min(F.when(orphaned, F.col("_first"))).alias("first_key"),
+        )
+        for name, orphaned in txn_checks.items()
+    ]
+    txn_orphans = txn_parents.agg(F.array(*found).alias("_found")).select(F.inline("_found"))
     account_no_link = accounts.join(link_keys, "item_id", "left_anti")
     typed = links.select("item_id", owner_id(F.col("user_id")).alias("user_id"))
     link_no_user = typed.join(user_keys, "user_id", "left_anti")
@@ -84,8 +96,7 @@ def orphan_records(
     profile_no_user = profiles.join(user_keys, "user_id", "left_anti")
     budget_no_user = budgets.join(user_keys, "user_id", "left_anti")
     parts = [
-        _failing("txn_without_account", txn_no_account, F.col("transaction_id")),
-        _failing("txn_without_link", txn_no_link, F.col("transaction_id")),
+        txn_orphans,
         _failing("account_without_link", account_no_link, F.col("account_id")),
         _failing("link_without_user", link_no_user, F.col("item_id")),
         _failing("state_without_link", state_no_link, F.col("item_id")),

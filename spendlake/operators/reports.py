@@ -281,14 +281,17 @@ def currency_mix(txns, accounts, links) -> DataFrame:
     return out.withColumn("currencies", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
 
 
-def approx_merchant_reach(txns, accounts, links, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct spenders per merchant label (HyperLogLog++), with exact row counts."""
+def approx_merchant_reach(txns, accounts, links, lg_registers: int = 14) -> DataFrame:
+    """Approximate distinct spenders per merchant label, with exact row counts.
+
+    The sketches grow with what they hold, so the many merchants with few users cost little memory.
+    """
     rows = POSTED_SPEND.apply(txns).select("account_id", merchant_label().alias("merchant"))
     # Row counts per (account, merchant) first: the heavy account collapses before the owner join.
     per_account = rows.groupBy("account_id", "merchant").agg(_count().alias("_n"))
     owned = per_account.join(account_owners(accounts, links).select("account_id", "user_id"), "account_id")
     return owned.groupBy("merchant").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_registers)).cast("double").alias("approx_users"),
         F.sum("_n").alias("transaction_count"),
     )
 

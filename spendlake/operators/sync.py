@@ -31,16 +31,18 @@ _NO_RUN = -(2**63)
 
 def run_states(pages: DataFrame, state: DataFrame) -> DataFrame:
     """Every landed run with its status and entry counts, and whether this sync takes and applies it."""
-    distinct = distinct_pages(pages)
+    # Lists are counted where they are read, so only their lengths are shuffled.
+    lengths = [json_list_length(c).alias(c) for c in ("added", "modified", "removed")]
+    distinct = distinct_pages(pages.select(*PAGE_KEY, "has_more", "error", *lengths))
     runs = distinct.groupBy(*RUN_KEY).agg(
         F.count(F.lit(1)).alias("pages"),
         F.min("page_seq").alias("_first"),
         F.max("page_seq").alias("_last"),
         F.max_by(F.col("has_more"), F.col("page_seq")).alias("_has_more"),
         F.max_by(F.col("error"), F.when(F.col("error").isNotNull(), F.col("page_seq"))).alias("error"),
-        F.sum(json_list_length("added")).alias("added_entries"),
-        F.sum(json_list_length("modified")).alias("modified_entries"),
-        F.sum(json_list_length("removed")).alias("removed_entries"),
+        F.sum("added").alias("added_entries"),
+        F.sum("modified").alias("modified_entries"),
+        F.sum("removed").alias("removed_entries"),
     )
     complete = (F.col("_first") == 0) & (F.col("pages") == F.col("_last") + 1) & ~F.coalesce("_has_more", F.lit(False))
     status = F.when(F.col("error").isNotNull(), "failed").when(complete, "complete").otherwise("waiting")
@@ -72,9 +74,9 @@ def run_status(pages: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def applied_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The distinct pages of the runs this sync applies."""
+    """The distinct pages of the runs this sync applies; pages of older runs go before copies are compared."""
     chosen = runs.where(F.col("applied")).select(*RUN_KEY)
-    return distinct_pages(pages).join(chosen, RUN_KEY, "left_semi")
+    return distinct_pages(pages.join(chosen, RUN_KEY, "left_semi"))
 
 
 def applied_entries(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -157,9 +159,12 @@ def assign_seq(ledger: DataFrame, pages: DataFrame, state: DataFrame) -> DataFra
     return new_transaction_seq(ledger, applied_entries(pages, runs))
 
 
-def advance_cursors(state: DataFrame, pages: DataFrame) -> DataFrame:
-    """sync_state after a sync: the last cursor of the applied runs and the highest run taken."""
-    runs = run_states(pages, state)
+def advance_cursors(state: DataFrame, pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """sync_state after a sync: the last cursor of the applied runs and the highest run taken.
+
+    ``runs`` are the run states of these pages, for a caller that already has them.
+    """
+    runs = run_states(pages, state) if runs is None else runs
     taken = runs.where(F.col("taken")).groupBy("item_id").agg(F.max("run_seq").alias("_taken"))
     with_cursor = applied_pages(pages, runs).where(F.col("next_cursor").isNotNull())
     cursors = with_cursor.groupBy("item_id").agg(

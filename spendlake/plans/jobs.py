@@ -30,7 +30,7 @@ from spendlake.operators.sync import (
     run_states,
 )
 from spendlake.operators.transfer import COPY_KEYS, plan_store_copy
-from spendlake.operators.users import registered_users, registration_outcomes
+from spendlake.operators.users import registered_users, registration_outcomes, upsert_bank_links, upsert_profiles
 from spendlake.plans.store import TableStore
 from spendlake.sources.export import export_manifest, export_tables
 from spendlake.sources.feeds import PAGE_KEY, distinct_pages, distinct_snapshots
@@ -224,7 +224,7 @@ def run_sync(
     staged = store.begin()
     store.stage_table(staged, "bank_accounts", upsert_accounts(store.read("bank_accounts"), snapshots))
     stage_ledger(store, staged, applied_entries(pages, runs))
-    store.stage_table(staged, "sync_state", advance_cursors(state, pages))
+    store.stage_table(staged, "sync_state", advance_cursors(state, pages, runs))
     txns_after = store.read_staged(staged, LEDGER)
     accounts_after = store.read_staged(staged, "bank_accounts")
     listed_t = list_transactions(txns_after, accounts_after, links, chosen_users)
@@ -264,10 +264,12 @@ def backfill(
 def apply_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     """Merge landed pages into the ledger; it is published in one commit with the moved cursors."""
     state = store.read("sync_state")
+    runs = run_states(pages, state).persist()
     staged = store.begin()
-    stage_ledger(store, staged, applied_entries(pages, run_states(pages, state)))
-    store.stage_table(staged, "sync_state", advance_cursors(state, pages))
+    stage_ledger(store, staged, applied_entries(pages, runs))
+    store.stage_table(staged, "sync_state", advance_cursors(state, pages, runs))
     store.publish(staged)
+    runs.unpersist()
     return store.read(LEDGER)
 
 
@@ -302,6 +304,18 @@ def register_signups(store: TableStore, signups: DataFrame) -> DataFrame:
     return store.read("registrations")
 
 
+def record_links(store: TableStore, logins: DataFrame) -> DataFrame:
+    """Record new bank logins (item_id, user_id, linked_at); the next sync of their users includes them."""
+    store.commit({"bank_links": upsert_bank_links(store.read("bank_links"), logins)})
+    return store.read("bank_links")
+
+
+def save_profiles(store: TableStore, forms: DataFrame) -> DataFrame:
+    """Publish the profiles with each registered user's latest form applied."""
+    store.commit({"user_profiles": upsert_profiles(store.read("user_profiles"), forms, store.read("app_users"))})
+    return store.read("user_profiles")
+
+
 def copy_store(source: dict[str, DataFrame], target: TableStore) -> DataFrame:
     """Insert-if-absent copy of the six store tables into ``target``: all tables in one commit."""
     plan = plan_store_copy(source, {name: target.read(name) for name in COPY_KEYS})

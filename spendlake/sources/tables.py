@@ -33,10 +33,8 @@ STORE_TABLES = ["app_users", "user_profiles", "bank_links", "bank_accounts", "ba
 
 
 def table_health(name: str, df: DataFrame) -> DataFrame:
-    """One row: the table's row count and the rows with a NULL required field or a type failure."""
+    """One row: the typed table's row count and the rows with a NULL required field, as a type failure leaves."""
     bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[name]])
-    if name == "bank_links":
-        bad = bad | owner_id(F.col("user_id")).isNull()
     return df.agg(
         F.lit(name).alias("table_name"),
         F.count(F.lit(1)).alias("row_count"),
@@ -45,9 +43,10 @@ def table_health(name: str, df: DataFrame) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Read the seven store tables with declared schemas and count broken rows per table."""
-    parts = [table_health(name, read_table(spark, root, name)) for name in STORE_TABLES]
-    return reduce(DataFrame.unionByName, parts)
+    """Read the seven store tables with declared schemas and typed columns and count broken rows per table."""
+    tables = {name: read_table(spark, root, name) for name in STORE_TABLES}
+    tables["bank_links"] = typed_links(tables["bank_links"])
+    return reduce(DataFrame.unionByName, [table_health(name, df) for name, df in tables.items()])
 
 
 def typed_links(links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators import sync
 from spendlake.operators.accounts import upsert_accounts
+from spendlake.operators.users import upsert_profiles
 from spendlake.plans import jobs
 from spendlake.sources.tables import Tables
 from tests.conftest import DATA_DIR
@@ -144,6 +145,29 @@ def test_backfill_without_users_replays_every_run(spark, scratch):
     assert replayed.agg(F.sum("added_count")).first()[0] > 0
 
 
+def test_a_recorded_login_takes_part_in_the_next_sync(spark, scratch):
+    t = Tables(spark, str(FOLDER))
+    runs = sync.run_states(t.sync_pages, t.sync_state).where("applied AND added_entries > 0")
+    known = t.bank_links.join(t.app_users.select(F.col("user_id").cast("string")), "user_id", "left_semi")
+    login = known.join(runs.select("item_id"), "item_id").orderBy("item_id").first()
+    store = seeded(spark, f"{scratch}/store")
+    store.commit({"bank_links": t.bank_links.where(F.col("user_id") != login.user_id)})
+    recorded = jobs.record_links(store, t.bank_links.where(F.col("item_id") == login.item_id).drop("seq"))
+    assert [r.item_id for r in recorded.where(F.col("user_id") == login.user_id).collect()] == [login.item_id]
+    report = jobs.run_sync(store, t.sync_pages, t.account_snapshots, f"{scratch}/files", "exports/", RUN, [int(login.user_id)])
+    added = sync.run_states(t.sync_pages, t.sync_state).where(F.col("applied") & (F.col("item_id") == login.item_id))
+    assert [r.added_count for r in report.collect()] == [added.agg(F.sum("added_entries")).first()[0]]
+
+
+def test_saved_profiles_are_published(spark, scratch):
+    t = Tables(spark, str(FOLDER))
+    store = jobs.open_store(spark, f"{scratch}/store")
+    store.commit(links={n: f"{FOLDER}/{n}.parquet" for n in ("app_users", "user_profiles")})
+    saved = jobs.save_profiles(store, t.profile_forms)
+    expected = upsert_profiles(t.user_profiles, t.profile_forms, t.app_users).select(*saved.columns)
+    assert table(store, "user_profiles") == sorted(map(tuple, expected.collect()), key=repr)
+
+
 def test_integer_text_ends_with_its_last_digit(spark):
     from spendlake.functions.columns import owner_id
 

@@ -67,3 +67,9 @@ def test_spend_filters_reach_the_scan(t):
 def test_per_user_top_k_limits_before_the_shuffle(t):
     text = plan(reports.recent_transactions(*ledger(t)))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_orphan_records_reads_the_transactions_once(t):
+    tables = (t.app_users, t.user_profiles, t.bank_links, t.bank_accounts, t.bank_txns, t.sync_state, t.budgets)
+    scans = [block for block in plan(checks.orphan_records(*tables)).split("\n\n") if "Scan parquet" in block]
+    assert sum("bank_txns" in block for block in scans) == 1
