@@ -1,13 +1,12 @@
 """Documents whose sets of word shingles overlap by a given Jaccard similarity, found exactly.
 
 Two sets with similarity of at least t differ in at most H = (1 - t) / (1 + t) * (|x| + |y|) shingles.
-Sets are grouped into size bands; within a band the universe of shingles is hashed into segments, few
+Sets are grouped into size bands; within a band the universe of shingles is hashed into segments, a few
 more than H, so that similar sets agree in at least one whole segment. Each set is indexed by the
-fingerprints of its segments. Where segments would be so small that many sets leave them empty, some of
-them are widened and indexed with their one-deletion neighbourhoods: such a segment still matches when
-it differs by one shingle, so it counts twice in the pigeonhole. The mix per band is the cheapest whose
-chance of a set with too many empty segments is below one in a million; those few sets meet in a group
-of their own, so none is missed.
+fingerprints of its segments. Empty segments are not indexed, as they would bring unrelated sets together,
+so a set is sure to meet its partners only if more than H of its segments hold shingles. Sets with fewer
+are hashed again, each time into other segments; a pair can miss each other only if both sets do. The few
+that are left after the last time are indexed by their single shingles, of which similar sets share some.
 
 Sets that share a segment are compared by parity sketches as wide as their size asks for, which never reject a
 similar pair, and the pairs left are verified on the full sets. Equal sets are one set from the start, and segments
@@ -33,82 +32,68 @@ from spendlake.llm.shingles import pieces, shingle_sets
 SKETCHES = 6  # sketches have 8, 16, ... 256 words of 64 bits
 SMALL_GROUP = 16
 MAX_BANDS = 60
+TIMES = 8  # that a set with too many empty segments is hashed
 ENTRY = ["u8", "u8", "i8"]  # segment fingerprint, set fingerprint, document
 MEMBER = ["u8", "u1", "i8", "i8", "u4"]  # block, side, document, component, size; then the sketch's words
 
 
 @lru_cache
-def _bands(percent: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """Smallest size of each band, and per band its segments, how many of them allow a deletion, and its spare segments."""
-    lows, plans = [1], []
-    while len(lows) < MAX_BANDS:
+def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest size of each band, and the segments of each band; none where similar sets are equal."""
+    lows = [1]
+    while len(lows) <= MAX_BANDS:
         lows.append(max(lows[-1] + 1, math.ceil(lows[-1] * 1.5)))
-    for low, high in zip(lows, lows[1:]):
-        most = (100 - percent) * 2 * (high - 1) // (100 + percent)
-        plans.append(_allocate(most, math.ceil(low * percent / 100)) if most else (0, 0, 0))
-    return np.array(lows), plans
-
-
-def _allocate(most: int, size: int) -> tuple[int, int, int]:
-    """The cheapest split for up to `most` differences between sets of at least `size` shingles."""
-    best = (math.inf, (most + 1, 0, 0))
-    for spare in range(12):
-        for wide in range(min(3, most + 1) + 1):
-            segments = most + 1 + spare - wide
-            if segments < max(1, wide):
-                continue
-            mean = size / segments
-            empty, nearly = (segments - wide) * math.exp(-mean), wide * math.exp(-mean) * (1 + mean)
-            if segments == 1:
-                empty = nearly = 0
-            cost = segments + wide * mean
-            if cost < best[0] and _too_many(empty, nearly, spare) < 1e-6:
-                best = (cost, (segments, wide, spare))
-    return best[1]
-
-
-def _too_many(empty: float, nearly: float, spare: int) -> float:
-    """Chance that empty segments, and nearly empty wide ones counted twice, use up more than `spare`."""
-    chance = lambda mean, k: math.exp(-mean) * mean**k / math.factorial(k)
-    return 1 - sum(chance(nearly, k) * chance(empty, j) for k in range(spare // 2 + 1) for j in range(spare - 2 * k + 1))
+    return np.array(lows), np.array([_segments(low, high - 1, percent) for low, high in zip(lows, lows[1:])])
+
+
+def _most_different(size: np.ndarray, largest: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles in which a set can differ from a similar one of at most `largest` shingles."""
+    return (100 - percent) * (size + np.minimum(largest, 100 * size // percent)) // (100 + percent)
+
+
+def _segments(low: int, high: int, percent: int) -> int:
+    """The fewest segments of which about nineteen in twenty sets of a band fill more than they can differ in."""
+    size = np.array([math.ceil(low * percent / 100), low, math.ceil(high * percent / 100), high])
+    most = _most_different(size, high, percent)
+    if not most[-1]:
+        return 0
+    n = int(most[-1]) + 1
+    while n < 4 * high:
+        empty = n * (1 - 1 / n) ** size
+        spread = np.sqrt(np.maximum(n * (n - 1) * (1 - 2 / n) ** size + empty - empty**2, 0))
+        if (n - empty - 1.65 * spread > most + 0.5).all():
+            break
+        n += 1 + n // 100
+    return n
 
 
 def _entries(row: np.ndarray, shingle: np.ndarray, rows: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Segment fingerprints of every set, in its own band and in the next one if its partners reach it."""
-    lows, plans = _bands(percent)
-    plan = np.array([*plans, (0, 0, 0)])
+    lows, plan = _bands(percent)
     size = np.bincount(row, minlength=rows)
     own = np.searchsorted(lows, np.maximum(size, 1), "right") - 1
-    reaches = 100 * size >= percent * lows[np.minimum(own + 1, len(lows) - 1)]
-    out_row, out_key = [], []
+    reaches = 100 * size >= percent * lows[own + 1]
+    out_row, out_key = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for band, here in ((own, size > 0), (own + 1, reaches & (size > 0))):
-        segments, wide, spare = plan[np.minimum(band, len(plan) - 1)].T
-        use = here & (segments > 0)
-        picked = use[row]
-        r, s = row[picked], shingle[picked]
-        if not len(r):
-            continue
-        segment = mix(s + np.uint64(77)) % segments[r].astype(np.uint64)
-        value = mix(s ^ np.uint64(0xA5A5A5A5))
-        order = np.argsort((r.astype(np.uint64) << np.uint64(32)) | segment, kind="stable")
-        r, segment, value = r[order], segment[order], value[order]
-        new = group_starts(r, segment)
-        at = np.flatnonzero(new)
-        total, count = np.add.reduceat(value, at), np.diff(np.append(at, len(r)))
-        place = segment * np.uint64(0x9E3779B97F4A7C15) + band[r].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-        out_row.append(r[at])
-        out_key.append(mix(total + place[at]))
-        group = np.cumsum(new) - 1
-        loose = (segment < wide[r].astype(np.uint64)) & (count[group] > 1)
-        out_row.append(r[loose])
-        out_key.append(mix(total[group[loose]] - value[loose] + place[loose]))
-        is_wide = segment[at] < wide[r[at]].astype(np.uint64)
-        filled = np.bincount(r[at], weights=np.where(is_wide, 2 * (count > 1), 1), minlength=rows)
-        sparse = np.flatnonzero(use & (segments + wide - filled > spare))
-        out_row.append(sparse)
-        out_key.append(mix(band[sparse].astype(np.uint64) + np.uint64(0x5BA45E)))
-    if not out_row:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        segments = plan[np.minimum(band, len(plan) - 1)]
+        most = _most_different(size, lows[np.minimum(band + 1, len(lows) - 1)] - 1, percent)
+        left = here & (segments > 0)
+        r, s = row[left[row]], shingle[left[row]]
+        for time in range(TIMES):
+            if not len(r):
+                break
+            segment = mix(s + np.uint64(77 + time)) % segments[r].astype(np.uint64)
+            order = np.argsort((r.astype(np.uint64) << np.uint64(32)) | segment, kind="stable")
+            r, s, segment = r[order], s[order], segment[order]
+            at = np.flatnonzero(group_starts(r, segment))
+            total = np.add.reduceat(mix(s ^ np.uint64(0xA5A5A5A5)), at)
+            place = segment[at] * np.uint64(0x9E3779B97F4A7C15) + (band[r[at]] * TIMES + time).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+            out_row.append(r[at])
+            out_key.append(mix(total + place))
+            again = (np.bincount(r[at], minlength=rows) <= most)[r]
+            r, s = r[again], s[again]
+        out_row.append(r)
+        out_key.append(mix(s ^ np.uint64(0x5BA45E)))
     return np.concatenate(out_row), np.concatenate(out_key)
 
 

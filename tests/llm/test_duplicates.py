@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from spendlake.llm.components import connected_components
-from spendlake.llm.set_join import similar_documents
+from spendlake.llm.set_join import _entries, similar_documents
 from spendlake.llm.suffix_dedup import remove_repeats
 from spendlake.llm.vectors import near_vectors
 
@@ -80,6 +80,22 @@ def test_finds_every_similar_set(spark, texts, percent, width):
     assert found == {doc: (len(s), group[doc]) for doc, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_meet_and_others_do_not(percent):
+    rng = np.random.default_rng(8)
+    sizes = np.repeat(np.arange(10, 400, 3), 8)
+    sets = [rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in sizes]
+    partners = [s[: -(-percent * len(s) // 100)] for s in sets]  # as different as similar sets can be
+
+    def keys(sets):
+        row, key = _entries(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets), len(sets), percent)
+        return [set(key[row == k].tolist()) for k in range(len(sets))]
+
+    found = keys(sets)
+    assert all(x & y for x, y in zip(found, keys(partners)))
+    assert sum(map(len, found)) == len(set().union(*found))
+
+
 def test_links_vectors_by_cosine_and_counts_copies(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
