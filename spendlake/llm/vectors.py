@@ -1,6 +1,7 @@
 """Near-duplicate vectors, retrieved through the order of their nearest reference points.
 
-Each vector is described by its few nearest pivots out of a fixed sample. Vectors with a high cosine
+Each vector is described by its few nearest pivots out of a fixed sample. Pivots lie apart, so that a large
+group of near copies holds few of them: among many, their order would be noise. Vectors with a high cosine
 have mostly the same ones, so the inverted lists are kept per combination of `SHARED` pivots: two vectors
 that share so many meet in a list, however long the lists of single pivots are. Pairs that meet are
 verified by their cosine in double precision, and counted in the first list they share only.
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from spendlake.llm.components import connected_components, spanning_pairs, stored
 from spendlake.llm.packed import SCHEMA, bucket_count, by_bucket, deal, gather, group_starts, split_groups
 
-NEAREST = 6
+NEAREST = 7
 SHARED = 3
+APART = 0.8  # pivots have a lower cosine than this to each other
+DRAWN = 1024
 
 
 def _unit(column: pa.Array, width: int) -> np.ndarray:
@@ -48,6 +51,32 @@ def _list_keys(nearest: np.ndarray) -> np.ndarray:
     return key
 
 
+def _pivots(found: DataFrame, width: int, most: int) -> np.ndarray:
+    """Up to `most` vectors that lie apart, in the order of a hash of their ids; fewer only if no others are left."""
+    points = np.empty((0, width))
+    rest = found.select("id", "vector")
+    while len(points) < most:
+        drawn = rest.orderBy(F.xxhash64("id"), "id").limit(DRAWN).select("vector").toArrow().column(0).combine_chunks()
+        if not len(drawn):
+            break
+        for vector in _unit(drawn, width):
+            if len(points) < most and (points @ vector < APART).all():
+                points = np.vstack([points, vector])
+        if len(drawn) < DRAWN:
+            break
+        rest = found.select("id", "vector").mapInArrow(_far_from(points), "id long, vector array<double>")
+    return points
+
+
+def _far_from(points: np.ndarray):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array((_unit(batch.column("vector"), points.shape[1]) @ points.T < APART).all(axis=1)))
+
+    return work
+
+
 def _lists(pivots: np.ndarray, buckets: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +175,9 @@ def _first_shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int = 128, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row per vector: `id`, `n_links`, `component_id` (smallest id reachable by links) and `kept`.
 
-    Vectors link when their cosine is at least `least`. The index is fitted on `pivots` vectors picked by a
-    hash of their ids; every vector is indexed and compared. Links between vectors that share fewer than
-    three of their six nearest pivots are missed (none in ten thousand for tight groups); none is false.
+    Vectors link when their cosine is at least `least`. The index is fitted on up to `pivots` vectors that lie
+    apart, picked by a hash of their ids; every vector is indexed and compared. Links between vectors that share fewer than
+    three of their seven nearest pivots are missed (at most a few in a hundred, mostly near the limit); none is false.
     Vectors that are null, zero or empty, or hold a null or non-finite number, link with nothing. Shorter
     vectors count as padded with zeros. Rows repeated in full are one vector; rows without an id are left out.
     """
@@ -157,11 +186,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int = 128, id_c
     usable = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False))
     found = rows.where(usable).distinct().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     found = stored(found)
-    sample = found.orderBy(F.xxhash64("id")).limit(pivots).select("vector").toArrow().column(0).combine_chunks()
     width = found.agg(F.max(F.size("vector"))).first()[0]
     empty = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
     if width:
-        points = _unit(sample, width)
+        points = _pivots(found, width, pivots)
         lists = by_bucket(found.select("id", "vector").mapInArrow(_lists(points, buckets), SCHEMA), _meetings(buckets), SCHEMA)
         meets = by_bucket(lists, _meetings_of_vectors, "id long, meets binary")
         sent = found.join(meets, "id").mapInArrow(_send(width, buckets), SCHEMA)

@@ -112,6 +112,18 @@ def test_links_vectors_by_cosine_and_counts_copies(spark):
     assert {r.id: (r.n_links, r.component_id, r.kept) for r in found} == {k: (links[k], group[k], group[k] == k) for k in links}
 
 
+def test_links_most_of_a_large_group_of_near_vectors(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(1500, 64))
+    rows[::3] = rows[0] + rng.normal(size=(500, 64)) * 0.25
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(rows)
+    found = near_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")).collect()
+    assert links > 200_000
+    assert 0.9 * links <= sum(r.n_links for r in found) <= links
+    assert {r.component_id for r in found if r.id % 3 == 0} == {0}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(documents).count() == 0
