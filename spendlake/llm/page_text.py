@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|([^<]++|<)""", re.DOTALL)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head script style template noscript title iframe object audio video canvas svg datalist select textarea".split())
+UNSEEN = set("head script style template noscript title iframe object audio video canvas svg datalist select".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+FOREIGN = {"svg", "math"}  # in these, a start tag can close itself
 RAW = {"script", "style", "textarea", "title", "iframe"}
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCK = APART | set("address article aside body caption center dd details dialog div dt fieldset figcaption footer form header html legend li main menu nav option search section summary td th tr".split())
@@ -34,12 +36,20 @@ IMPLIED = {
     **{name: ({"tbody", "thead", "tfoot", "caption"}, {"table"}) for name in ("tbody", "thead", "tfoot")},
     "body": ({"head"}, set()),
 }
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|\bstyle\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>][^\s>]*+)))?+""")
+UNSHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SPAN = re.compile(r"""\bcolspan\s*=\s*["']?(\d+)""", re.IGNORECASE)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 WIDEST = 60
 
 
+def _hidden(attributes: str) -> bool:
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden" or name.lower() == "style" and UNSHOWN.search("".join(values)):
+            return True
+    return False
+
+
 class _Lines:
     """Text written so far in one column: a page, or a table cell."""
 
@@ -146,7 +156,7 @@ def visible_text(page: str | None) -> str:
 
     def open_(name: str, attributes: str) -> None:
         nonlocal unseen, pre
-        if not unseen and (name in UNSEEN or "hidden" in attributes.lower() or "none" in attributes.lower()) and (name in UNSEEN or HIDDEN.search(attributes)):
+        if not unseen and (name in UNSEEN or "hidden" in attributes.lower() or "none" in attributes.lower()) and (name in UNSEEN or _hidden(attributes)):
             if name not in VOID:
                 stack.append(name)
                 unseen = len(stack)
@@ -190,22 +200,31 @@ def visible_text(page: str | None) -> str:
             rows[-1].append((column, []))
             flows.append(_Lines())
 
+    def write(text: str, as_is: bool) -> None:
+        if as_is and "\n" in text:
+            *whole, last = text.split("\n")
+            for line in whole:
+                flows[-1].words.append(line)
+                flows[-1].keep()
+            flows[-1].words.append(last)
+        else:
+            flows[-1].write(text)
+
+    def closes_itself(name: str, attributes: str) -> bool:
+        if not attributes.endswith("/"):
+            return False
+        around = next((n for n in reversed(stack) if n in FOREIGN or n == "foreignobject"), "")
+        return (name in FOREIGN or around in FOREIGN) and ATTRIBUTE.sub("", attributes).endswith("/")
+
     at, page = 0, page or ""
     while at < len(page) and (token := TOKEN.search(page, at)):
         at = token.end()
         end, name, attributes, text = token.groups()
         if text is not None:
-            if unseen:
-                continue
-            text = html.unescape(text)
-            if pre and "\n" in text:
-                *whole, last = text.split("\n")
-                for line in whole:
-                    flows[-1].words.append(line)
-                    flows[-1].keep()
-                flows[-1].words.append(last)
-            else:
-                flows[-1].write(text)
+            if stack and stack[-1] == "head" and not text.isspace():
+                close(len(stack) - 1)
+            if not unseen:
+                write(html.unescape(text), pre > 0)
             continue
         if name is None:
             continue
@@ -218,6 +237,10 @@ def visible_text(page: str | None) -> str:
                 if stack[depth] in ("td", "th", "table") and name not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
                     break
             continue
+        if closes_itself(name, attributes):
+            continue
+        if stack and stack[-1] == "head" and name not in IN_HEAD:
+            close(len(stack) - 1)
         ended, within = IMPLIED.get(name, ({"p"}, {"button", "td", "th", "table"}) if name in BLOCK else ((), ()))
         for depth in range(len(stack) - 1, -1, -1) if ended else ():
             if stack[depth] in ended:
@@ -228,7 +251,14 @@ def visible_text(page: str | None) -> str:
         open_(name, attributes)
         if name in RAW:
             stop = re.compile(rf"</{name}[\s/>]", re.IGNORECASE).search(page, at)
-            at = stop.start() if stop else len(page)
+            start, at = at, stop.start() if stop else len(page)
+            if name == "textarea" and not unseen:
+                text = html.unescape(page[start:at])
+                if "\n" in text:
+                    flows[-1].end()
+                write(text, True)
+                if "\n" in text:
+                    flows[-1].keep()
     close(0)
     flows[0].end()
     return "\n".join(flows[0].done)

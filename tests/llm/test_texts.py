@@ -26,6 +26,12 @@ from spendlake.llm.page_text import visible_text
         ("<div hidden>no</div><script>'<p>no'</script><i style='display: none'>no</i>yes", "yes"),
         ("<pre>x  y\n  z</pre>a\n b<br>c", "x  y\n  z\n\na b\nc"),
         ("</p></b>1 < 2 <!-- no", "1 < 2"),
+        ("<head><title>T</title><p>Hello", "Hello"),
+        ("<head>\n<meta charset=utf-8><style>no</style>Hello", "Hello"),
+        ("a <svg width='1'/>b <svg><title/><svg/><path d='M0'/>no</svg>c", "a b c"),
+        ("<a title='a hidden gem'>text</a> <a data-style='display:none'>more</a><b HIDDEN=''>no</b>", "text more"),
+        ("Say: <textarea>a <b> &amp; c</textarea> <div hidden><textarea>no</textarea></div>", "Say: a <b> & c"),
+        ("Say:<textarea>\na\n  b</textarea>c", "Say:\na\n  b\nc"),
     ],
 )
 def test_visible_text(page, text):
