@@ -3,8 +3,10 @@
 Fixed rules first reject texts that are too short or mostly repeat themselves. The others are compared
 within their language and source: a robust centre and covariance of their transformed statistics come
 from the three quarters of documents that lie closest together (minimum covariance determinant, by
-concentration steps), so that junk does not widen the measure it is judged by. A document is rejected
-when its Mahalanobis distance from that centre is too large. All of it is DataFrame expressions.
+concentration steps), so that junk does not widen the measure it is judged by. Where a source has too few
+documents for that, they are compared with all of their language, and those of a small language with the
+whole corpus. A document is rejected when its Mahalanobis distance from that centre is too large. All of
+it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from spendlake.llm.components import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
-GROUP = ["lang", "source"]
+ORIGIN = ["lang", "source"]
+GROUP = ["level", *ORIGIN]  # level 0: a source of a language, 1: a language, 2: the corpus
 AXES = ["word_length", "symbols", "lines", "repeats"]
 #: Spread that a statistic has at least: differences below it are never unusual.
 FLOOR = {"word_length": 0.15, "symbols": 0.15, "lines": 0.15, "repeats": 0.15}
@@ -82,11 +85,29 @@ def _axes() -> list[Column]:
     ]
 
 
-def _with(rows: DataFrame, table: DataFrame, groups: int) -> DataFrame:
+def _with(rows: DataFrame, table: DataFrame, groups: int, keys: list[str] = GROUP) -> DataFrame:
     """Adds each group's columns to its rows; nulls are groups too."""
-    renamed = table.withColumnsRenamed({g: f"_{g}" for g in GROUP})
-    same = reduce(Column.__and__, [rows[g].eqNullSafe(renamed[f"_{g}"]) for g in GROUP])
-    return rows.join(F.broadcast(renamed) if groups <= BROADCAST_GROUPS else renamed, same, "left").drop(*[f"_{g}" for g in GROUP])
+    renamed = table.withColumnsRenamed({g: f"_{g}" for g in keys})
+    same = reduce(Column.__and__, [rows[g].eqNullSafe(renamed[f"_{g}"]) for g in keys])
+    return rows.join(F.broadcast(renamed) if groups <= BROADCAST_GROUPS else renamed, same, "left").drop(*[f"_{g}" for g in keys])
+
+
+def _levels(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Per language and source the level its documents are judged at, and the levels whose shapes they help to fit."""
+    sizes = stored(rows.groupBy(*ORIGIN).agg(F.count_if(~F.col("base_failed")).alias("n")))
+    groups = sizes.count()
+    langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
+    small = langs.agg(F.coalesce(F.min("n_lang"), F.lit(0)) < SMALLEST_GROUP).first()[0]
+    known = _with(sizes, langs, groups, ["lang"])
+    level = F.when(F.col("n") >= SMALLEST_GROUP, 0).when(F.col("n_lang") >= SMALLEST_GROUP, 1).otherwise(2)
+    uses = [F.col("n") >= SMALLEST_GROUP, (F.col("n_lang") >= SMALLEST_GROUP) & (F.col("least") < SMALLEST_GROUP), F.lit(small)]
+    fits = F.array_compact(F.array(*[F.when(used, k) for k, used in enumerate(uses)]))
+    return stored(known.select(*ORIGIN, level.alias("level"), fits.alias("fits"))), groups
+
+
+def _at_level(rows: DataFrame) -> DataFrame:
+    """Leaves out of a row's group what its level does not tell apart."""
+    return rows.withColumns({"lang": F.when(F.col("level") < 2, F.col("lang")), "source": F.when(F.col("level") < 1, F.col("source"))})
 
 
 def _distance() -> Column:
@@ -112,15 +133,15 @@ def _shape(rows: DataFrame) -> DataFrame:
 def _robust_shapes(rows: DataFrame) -> tuple[DataFrame, int]:
     """Shape of the closest three quarters of each group, and the number of groups."""
     quantile = lambda column, share: F.percentile_approx(column, F.lit(share), F.lit(1000))
-    sizes = stored(rows.groupBy(*GROUP).agg(F.count("*").alias("n"), *[quantile(a, 0.5).alias(f"m{i}") for i, a in enumerate(AXES)]).where(F.col("n") >= SMALLEST_GROUP).drop("n"))
+    sizes = stored(rows.groupBy(*GROUP).agg(*[quantile(a, 0.5).alias(f"m{i}") for i, a in enumerate(AXES)]))
     groups = sizes.count()
     spread = [F.lit(FLOOR[a]).alias(f"c{i}{j}") if i == j else F.lit(0.0).alias(f"c{i}{j}") for i, a in enumerate(AXES) for j in range(i + 1)]
     shape = sizes.select("*", *spread)
     for _ in range(STEPS):
-        far = _with(rows, shape, groups).where("m0 IS NOT NULL").select(*GROUP, *AXES, _distance().alias("d"))
+        far = _with(rows, shape, groups).select(*GROUP, *AXES, _distance().alias("d"))
         limit = far.groupBy(*GROUP).agg(quantile("d", CORE).alias("limit"))
         shape = stored(_shape(_with(far, limit, groups).where("d <= limit")))
-    far = _with(rows, shape, groups).where("m0 IS NOT NULL").select(*GROUP, _distance().alias("d"))
+    far = _with(rows, shape, groups).select(*GROUP, _distance().alias("d"))
     scale = far.groupBy(*GROUP).agg(F.greatest(quantile("d", 0.5) / MEDIAN, F.lit(1.0)).alias("scale"))
     return stored(_with(shape, scale, groups)), groups
 
@@ -129,13 +150,16 @@ def judge(documents: DataFrame, least_words: int = 50, most_repeated: int = 50,
     """One row per document: `id`, its statistics, `base_failed`, `distance` and `kept`.
 
     `base_failed`: fewer than `least_words` words, or over `most_repeated` percent of them in repeated windows.
-    Groups of under 50 other documents have no shape of their own; their documents are kept, with a null
-    distance. A null language or source is a group like any other.
+    Where a source has under 50 other documents in a language, these are judged by the shape of the language, and
+    where that has under 50, by the shape of the corpus. A null language or source is a group like any other.
     """
     named = documents.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), text_statistics(F.col(text_col)).alias("s"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    rows = stored(named.select("id", *GROUP, "s.*").withColumn("base_failed", failed).select("*", *_axes()))
-    shapes, groups = _robust_shapes(rows.where("NOT base_failed"))
-    measured = _with(rows, shapes, groups).withColumn("distance", F.sqrt(_distance() / F.col("scale")))
+    rows = stored(named.select("id", *ORIGIN, "s.*").withColumn("base_failed", failed).select("*", *_axes()))
+    levels, origins = _levels(rows)
+    leveled = _with(rows, levels, origins, ORIGIN)
+    fitted = leveled.where("NOT base_failed").select(F.explode("fits").alias("level"), *ORIGIN, *AXES)
+    shapes, groups = _robust_shapes(_at_level(fitted))
+    measured = _with(_at_level(leveled), shapes, groups).withColumn("distance", F.sqrt(_distance() / F.col("scale")))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= F.lit(CUT**0.5))
     return measured.select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", kept.alias("kept"))

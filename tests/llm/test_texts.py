@@ -88,6 +88,16 @@ def test_quality_rules_reject_what_differs_from_its_group(spark):
     assert found[201].n_repeat_words == 180 and found[200].n_words == 0 and found[3].n_symbols == 360
 
 
+def test_quality_rules_judge_small_sources_and_languages(spark):
+    rng = random.Random(3)
+    text = lambda mark: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) + mark for _ in range(120))
+    origins = [("en", f"s{k % 8}") for k in range(160)] + [("fr", "s0"), ("fr", None), (None, "s1")] * 4
+    rows = [(k, text("###" if k % 40 == 0 or k in (160, 161, 162) else ""), *o) for k, o in enumerate(origins)]
+    found = outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert sorted(r.id for r in found if not r.kept) == [0, 40, 80, 120, 160, 161, 162]
+    assert len(found) == len(rows) and all(r.distance is not None for r in found)
+
+
 def test_mixing_repeats_sources_at_their_rates(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 < 9, "large").alias("source"))
     rates = mixing.source_rates(docs, {"small": 1, "large": 1})
