@@ -70,7 +70,7 @@ def _hash_at(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 def _runs(data: np.ndarray, ends: np.ndarray, length: int) -> list[np.ndarray]:
     """First and second digit, start and further suffixes of every run in a slice of texts that end at `ends`."""
-    gram = max(1, length * 9 // 25)
+    gram = max(1, length * 9 // 25, length - 255)  # a run has 256 suffixes at most: the further ones are sent as one byte
     window = length - gram + 1
     sums = _prefix_hash(data)
     inverse = _Powers.get()[1]

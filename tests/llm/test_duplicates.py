@@ -50,7 +50,7 @@ def components(pairs, ids):
     return {i: find(i) for i in ids}
 
 
-@pytest.mark.parametrize("length", [20, 100])
+@pytest.mark.parametrize("length", [20, 100, 700])
 def test_removes_bytes_of_strings_that_start_earlier(spark, texts, length):
     seen, want = set(), {}
     for doc, text in sorted(texts):
