@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm import language, mixing, outliers, packing, page_text, set_join, warc
+from spendlake.llm import byte_pairs, infilling, language, mixing, outliers, packing, page_text, set_join, warc
 from spendlake.llm import suffix_dedup as repeats
 from spendlake.llm import vectors as vector_index
 from spendlake.session import work_dir
@@ -76,3 +76,17 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(_table(spark, folder, "pages"), archives, "2026-01-31T00:00:00Z")
     records = warc.read_archives(spark, archives)
     return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored again, as counts and digests."""
+    made = infilling.restore(infilling.rearrange(_table(spark, folder, "documents")))
+    return made.select(F.col("id").alias("doc_id"), F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as counts and digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents"), ranks), ranks)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return decoded.select(F.col("id").alias("doc_id"), n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
