@@ -16,6 +16,8 @@ but each task sends on only one entry per id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,14 +91,17 @@ def _order_key() -> Column:
     return F.struct("run_seq", "page_seq", "phase", "pos", "item_id")
 
 
-def last_actions(entries: DataFrame) -> DataFrame:
-    """Per transaction id, the winning entry; removals without an id are dropped first."""
+def last_actions(entries: DataFrame, per: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Per transaction id (and ``per``), the winning entry; removals without an id are dropped first.
+
+    ``keep`` names columns of the entry's page and place to return with it.
+    """
     usable = entries.where(
         F.col("transaction_id").isNotNull() & ~((F.col("op") == "removed") & (F.col("transaction_id") == ""))
     )
-    payload = F.struct("op", *[c for c in ENTRY_FIELDS if c != "transaction_id"])
-    last = usable.groupBy("transaction_id").agg(F.max_by(payload, _order_key()).alias("_w"))
-    return last.select("transaction_id", "_w.*")
+    payload = F.struct("op", *keep, *[c for c in ENTRY_FIELDS if c != "transaction_id"])
+    last = usable.groupBy("transaction_id", *per).agg(F.max_by(payload, _order_key()).alias("_w"))
+    return last.select("transaction_id", *per, "_w.*")
 
 
 def first_arrivals(entries: DataFrame) -> DataFrame:

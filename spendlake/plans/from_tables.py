@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.columns import owner_id
-from spendlake.operators import checks, feed_checks, reports, sync, users
+from spendlake.operators import bills, checks, feed_checks, history, merchants, reports, sync, users
 from spendlake.operators.ledger import POSTED_SPEND, SpendFilter, restrict_users
 from spendlake.plans import jobs
 from spendlake.plans.store import TableStore
@@ -113,6 +113,14 @@ def budget_vs_actual(spark, root, spend: SpendFilter = POSTED_SPEND, user_ids=No
     return restrict_users(reports.budget_vs_actual(t.budgets, *_ledger(t), spend), user_ids)
 
 
+def recurring_bills(spark, root, min_months: int = 3, spend: SpendFilter = POSTED_SPEND, user_ids=None):
+    return restrict_users(bills.recurring_bills(*_ledger(_t(spark, root)), min_months, spend), user_ids)
+
+
+def merchant_aliases(spark, root):
+    return merchants.merchant_aliases(_t(spark, root).bank_txns)
+
+
 def global_top_merchants(spark, root, limit: int = 100):
     return reports.global_top_merchants(*_ledger(_t(spark, root)), limit)
 
@@ -206,6 +214,16 @@ def apply_changes(spark, root):
     return jobs.apply_pages(_seeded(spark, root, "apply-changes"), _t(spark, root).sync_pages)
 
 
+def transaction_history(spark, root):
+    t = _t(spark, root)
+    return history.transaction_history(t.bank_txns, t.sync_pages, t.sync_state)
+
+
+def missed_changes(spark, root):
+    t = _t(spark, root)
+    return history.missed_changes(t.bank_txns, t.sync_pages, t.sync_state)
+
+
 def assign_seq(spark, root):
     t = _t(spark, root)
     return sync.assign_seq(t.bank_txns, t.sync_pages, t.sync_state)
