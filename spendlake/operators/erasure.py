@@ -14,9 +14,7 @@ from spendlake.functions.columns import normalize_email, owner_id
 from spendlake.operators.checks import snapshot_item_id
 from spendlake.operators.sync import chosen_links
 
-#: Tables whose key is not simply the first of these columns that they have.
 USER, LINK, ACCOUNT, EMAIL = "user_id", "item_id", "account_id", "email"
-_SPECIAL: dict[str, tuple[str, Column]] = {}
 
 
 def _table_key(name: str, columns: list[str]) -> tuple[str, Column] | None:

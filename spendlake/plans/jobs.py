@@ -1,4 +1,4 @@
-"""Jobs over a versioned store: the daily sync, backfills, page quarantine, registration and store copies.
+"""Jobs over a versioned store: the daily sync, backfills, page quarantine, intake, erasure and store copies.
 
 Each job computes its new tables as DataFrames, writes them into the store's
 pending version and publishes everything in one commit record, so data,
@@ -10,6 +10,7 @@ tables as an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from spendlake.functions.columns import month_key
 from spendlake.operators.accounts import upsert_accounts
-from spendlake.operators.checks import latest_snapshot_outcome, snapshot_item_id
+from spendlake.operators.checks import latest_snapshot_outcome, snapshot_item_id, table_census
+from spendlake.operators.erasure import erased_keys, without_erased
 from spendlake.operators.feed_checks import validate_sync_pages
 from spendlake.operators.ledger import link_owners, restrict_users
 from spendlake.operators.reports import list_accounts, list_transactions
@@ -30,8 +32,15 @@ from spendlake.operators.sync import (
     run_states,
 )
 from spendlake.operators.transfer import COPY_KEYS, plan_store_copy
-from spendlake.operators.users import registered_users, registration_outcomes, upsert_bank_links, upsert_profiles
+from spendlake.operators.users import (
+    intake_outcomes,
+    registered_users,
+    registration_outcomes,
+    upsert_bank_links,
+    upsert_profiles,
+)
 from spendlake.plans.store import TableStore
+from spendlake.session import checkpoint_root
 from spendlake.sources.export import export_manifest, export_tables
 from spendlake.sources.feeds import PAGE_KEY, distinct_pages, distinct_snapshots
 from spendlake.sources.schemas import SYNC_PAGES
@@ -85,7 +94,16 @@ PAGE_CHECKS = StructType(
     ]
 )
 
+INTAKE_REPORT = StructType([StructField(c, StringType()) for c in ("source", "record_id", "outcome")])
+ERASURE_REPORT = StructType(
+    [StructField("table_name", StringType()), StructField("removed_rows", LongType()), StructField("remaining_rows", LongType())]
+)
+
 JOB_SCHEMAS = {
+    "intake_report": INTAKE_REPORT,
+    "erasure_report": ERASURE_REPORT,
+    "erased_links": StructType([StructField("item_hash", StringType())]),
+    "retired_folders": StructType([StructField("folder", StringType())]),
     "sync_report": SYNC_REPORT,
     "export_manifest": EXPORT_MANIFEST,
     "registrations": REGISTRATIONS,
@@ -98,6 +116,8 @@ JOB_SCHEMAS = {
 NO_ITEMS = "No items found for user"
 LEDGER = "bank_txns"
 PART = "month"
+ERASED = "erased_links"
+ERASURE_TABLES = {ERASED, "erasure_report", "retired_folders"}
 
 
 def open_store(spark, root: str) -> TableStore:
@@ -110,6 +130,15 @@ def ledger_part(date: Column | str = "date") -> Column:
     return F.coalesce(month_key(date), F.lit("none"))
 
 
+def not_erased(store: TableStore, landed: DataFrame, item_id: Column | str = "item_id") -> DataFrame:
+    """The landed rows of all links but erased ones, so that an old feed never brings these back."""
+    if ERASED not in store.tables():
+        return landed
+    marked = landed.withColumn("_hash", F.sha2(item_id, 256))
+    gone = store.read(ERASED).withColumnRenamed("item_hash", "_hash")
+    return marked.join(gone, "_hash", "left_anti").select(*landed.columns)
+
+
 def stage_ledger(store: TableStore, staged, entries: DataFrame, base: DataFrame | None = None) -> list[str] | None:
     """Merge entries into the ledger, rewriting only the month parts they touch.
 
@@ -212,6 +241,8 @@ def run_sync(
     users = store.read("app_users")
     links = store.read("bank_links")
     state = store.read("sync_state")
+    pages = not_erased(store, pages)
+    snapshots = not_erased(store, snapshots, snapshot_item_id())
     chosen_users = restrict_users(users, user_ids)
     if user_ids is not None:
         items = chosen_links(links, user_ids)
@@ -264,6 +295,7 @@ def backfill(
 def apply_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     """Merge landed pages into the ledger; it is published in one commit with the moved cursors."""
     state = store.read("sync_state")
+    pages = not_erased(store, pages)
     runs = run_states(pages, state).persist()
     staged = store.begin()
     stage_ledger(store, staged, applied_entries(pages, runs))
@@ -275,6 +307,7 @@ def apply_pages(store: TableStore, pages: DataFrame) -> DataFrame:
 
 def refresh_accounts(store: TableStore, snapshots: DataFrame) -> DataFrame:
     """Publish the accounts table brought up to date by the newest snapshots."""
+    snapshots = not_erased(store, snapshots, snapshot_item_id())
     store.commit({"bank_accounts": upsert_accounts(store.read("bank_accounts"), snapshots)})
     return store.read("bank_accounts")
 
@@ -316,6 +349,53 @@ def save_profiles(store: TableStore, forms: DataFrame) -> DataFrame:
     return store.read("user_profiles")
 
 
+def record_intake(store: TableStore, signups: DataFrame, forms: DataFrame, logins: DataFrame) -> DataFrame:
+    """Record landed sign-ups, profile forms and bank logins in one commit; returns what became of each.
+
+    Forms count only for users registered before this run. The next sync of their users includes the new links.
+    """
+    users, profiles, links = (store.read(name) for name in ("app_users", "user_profiles", "bank_links"))
+    staged = store.begin()
+    store.stage_table(staged, "registrations", registration_outcomes(signups, users))
+    registrations = store.read_staged(staged, "registrations")
+    store.stage_table(staged, "app_users", users.unionByName(registered_users(registrations, signups)))
+    store.stage_table(staged, "user_profiles", upsert_profiles(profiles, forms, users))
+    store.stage_table(staged, "bank_links", upsert_bank_links(links, logins))
+    store.stage_table(staged, "intake_report", intake_outcomes(registrations, forms, logins, users, profiles, links))
+    store.publish(staged)
+    return store.read("intake_report")
+
+
+def erase_users(store: TableStore, user_ids: DataFrame | Iterable[int]) -> DataFrame:
+    """Erase the chosen users and everything stored about them from every table, in one commit.
+
+    Reports the rows removed and left per table. Later syncs and backfills skip the erased links: the store
+    keeps a hash of their ids. Old versions that this store object wrote are emptied; folders that other runs
+    wrote are listed in the table ``retired_folders``, and their rows are gone once the storage's owner
+    deletes them. So are exported files, which lie outside the store.
+    """
+    if not isinstance(user_ids, DataFrame):
+        user_ids = store.spark.createDataFrame([(int(u),) for u in user_ids], "user_id long")
+    checkpoint_root(store.spark)
+    found = erased_keys(user_ids, store.read("app_users"), store.read("bank_links"), store.read("bank_accounts"))
+    keys = {kind: values.checkpoint(eager=True) for kind, values in found.items()}
+    names = sorted(store.tables() - ERASURE_TABLES)
+    staged = store.begin()
+    for name in names:
+        store.stage_kept(staged, name, lambda rows: without_erased(name, rows, keys))
+    before = table_census({name: store.read(name) for name in names}).withColumnRenamed("row_count", "_before")
+    after = table_census({name: store.read_staged(staged, name) for name in names})
+    removed = (F.col("_before") - F.col("row_count")).alias("removed_rows")
+    report = before.join(after, "table_name").select("table_name", removed, F.col("row_count").alias("remaining_rows"))
+    store.stage_table(staged, "erasure_report", report)
+    hashes = keys["item_id"].select(F.sha2("key", 256).alias("item_hash"))
+    store.stage_table(staged, ERASED, store.read(ERASED).union(hashes).distinct())
+    store.stage_table(staged, "retired_folders", store.retired_folders(staged))
+    store.publish(staged)
+    store.empty_retired()
+    return store.read("erasure_report")
+
+
 def copy_store(source: dict[str, DataFrame], target: TableStore) -> DataFrame:
     """Insert-if-absent copy of the six store tables into ``target``: all tables in one commit."""
     plan = plan_store_copy(source, {name: target.read(name) for name in COPY_KEYS})

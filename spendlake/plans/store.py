@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,12 @@ _RECORD = StructType(
     ]
 )
 
+
+def _folders(paths: Iterable[str]) -> set[str]:
+    """The folder written for each path: a part's path is one level below it."""
+    return {p.rsplit("/", 1)[0] if "=" in p.rsplit("/", 1)[1] else p for p in paths}
+
+
 class Staged:
     """Files written for the next version, not yet published.
 
@@ -61,6 +67,7 @@ class TableStore:
         self.schemas = dict(TABLES)
         self.schemas.update(schemas or {})
         self._cache: tuple[int, list[dict]] | None = None
+        self._written: set[str] = set()
 
     # ----- reading -------------------------------------------------------------------------
     def _record(self, version: int) -> list[dict] | None:
@@ -132,6 +139,7 @@ class TableStore:
     def stage_table(self, staged: "Staged", name: str, df: DataFrame) -> None:
         """Write a whole table into the pending version."""
         path = f"{self.root}/{name}/{staged.attempt}"
+        self._written.add(path)
         df.select(*self.schemas[name].fieldNames()).write.parquet(path)
         self._drop(staged.records, name)
         staged.records[(name, WHOLE)] = path
@@ -142,6 +150,7 @@ class TableStore:
         """Write new contents of some parts (``None``: every row of the table) into the pending version."""
         path = f"{self.root}/{name}/{staged.attempt}"
         cols = self.schemas[name].fieldNames()
+        self._written.add(path)
         df.select(*cols, column).write.partitionBy(column).parquet(path)
         if replaced is None:
             self._drop(staged.records, name)
@@ -153,6 +162,31 @@ class TableStore:
         for part in self._written_parts(path, column):
             staged.records[(name, part)] = f"{path}/{column}={part}"
 
+    def stage_kept(self, staged: "Staged", name: str, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the rows of a table that ``keep`` leaves into the pending version, in the parts they have now."""
+        rows = self.read(name)
+        if not self.is_parted(name):
+            self.stage_table(staged, name, keep(rows))
+            return
+        column = next(iter(self.parts(name).values())).rsplit("/", 1)[1].split("=", 1)[0]
+        part = F.regexp_extract(F.col("_metadata.file_path"), f"/{column}=([^/]*)/", 1)
+        self.stage_parts(staged, name, keep(rows.select("*", part.alias(column))), column, None)
+
+    def retired_folders(self, staged: "Staged") -> DataFrame:
+        """Folders of earlier versions that the pending one doesn't use and that this object did not write."""
+        folder = F.regexp_replace("path", "/[^/=]+=[^/]*$", "")
+        ever = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits/*").where("path != ''")
+        known = [(p,) for p in sorted(self._written | _folders(staged.records.values()))]
+        kept = self.spark.createDataFrame(known, "folder string")
+        return ever.select(folder.alias("folder")).distinct().join(kept, "folder", "left_anti")
+
+    def empty_retired(self) -> None:
+        """Empty the folders that this object wrote and that the newest version no longer uses."""
+        used = _folders(r["path"] for r in self._records()[1] if r["path"])
+        for folder in sorted(self._written - used):
+            self.spark.range(0).write.mode("overwrite").parquet(folder)
+        self._written &= used
+
     def adopt(self, staged: "Staged", name: str, path: str) -> None:
         """Use an existing folder as the whole table, without copying."""
         self._drop(staged.records, name)
