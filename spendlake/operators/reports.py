@@ -83,10 +83,14 @@ def _merchant_rank() -> Window:
     )
 
 
+def rank_merchants(totals: DataFrame) -> DataFrame:
+    """Merchant totals with each merchant's ``rank`` within its user."""
+    return totals.withColumn("rank", F.row_number().over(_merchant_rank()))
+
+
 def spend_by_merchant(txns, accounts, links, spend: SpendFilter = POSTED_SPEND, limit: int | None = None) -> DataFrame:
     """Spend per user and merchant label, ranked within the user; ``limit`` keeps the top ranks."""
-    out = _finish(spend_totals(txns, accounts, links, {"merchant": merchant_label()}, spend), ["merchant"])
-    out = out.withColumn("rank", F.row_number().over(_merchant_rank()))
+    out = rank_merchants(_finish(spend_totals(txns, accounts, links, {"merchant": merchant_label()}, spend), ["merchant"]))
     if limit is not None:
         out = out.where(F.col("rank") <= max(int(limit), 1))
     return out
@@ -229,14 +233,18 @@ def list_accounts(accounts, links, user_ids=None) -> DataFrame:
     return restrict_users(owned_accounts(accounts, links), user_ids)
 
 
+def budget_labels(budgets: DataFrame) -> DataFrame:
+    """The merchant labels that count in each budget category, each once."""
+    categories = budgets.dropDuplicates(["user_id", "category"])
+    return categories.select("user_id", "category", F.explode(F.array_distinct("merchants")).alias("merchant")).distinct()
+
+
 def budget_vs_actual(
     budgets: DataFrame, txns: DataFrame, accounts: DataFrame, links: DataFrame, spend: SpendFilter = POSTED_SPEND
 ) -> DataFrame:
     """Spend per budget category (a list of merchant labels) against its target."""
     categories = budgets.dropDuplicates(["user_id", "category"])
-    labels = categories.select(
-        "user_id", "category", F.explode(F.array_distinct("merchants")).alias("merchant")
-    ).distinct()
+    labels = budget_labels(budgets)
     per_merchant = spend_totals(txns, accounts, links, {"merchant": merchant_label()}, spend)
     spent = (
         labels.join(per_merchant, ["user_id", "merchant"])

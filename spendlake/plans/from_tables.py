@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.columns import owner_id
+from spendlake.functions.columns import month_key, owner_id
 from spendlake.operators import bills, checks, feed_checks, history, merchants, reports, sync, users
 from spendlake.operators.ledger import POSTED_SPEND, SpendFilter, restrict_users
-from spendlake.plans import jobs
+from spendlake.plans import dashboards, jobs
 from spendlake.plans.store import TableStore
 from spendlake.session import configure, work_dir
 from spendlake.sources import export, feeds
@@ -325,6 +325,25 @@ def live_spend_by_day(spark, root):
     return store.read("daily_spend")
 
 
+def budget_alerts(spark, root):
+    store = _seeded(spark, root, "budget-alerts")
+    query = sync_stream.incremental_sync_stream(
+        spark, root, store, store.root + "/_stream", alerts=True, file_glob="sync_pages.parquet"
+    )
+    query.awaitTermination()
+    return store.read("budget_alerts").select(
+        "user_id", "category", month_key("crossed_on").alias("month"), "target", "spent", "crossed_on"
+    )
+
+
+def publish_dashboards(spark, root):
+    configure(spark)
+    store = TableStore(spark, work_dir(spark, "dashboards"), dashboards.DASHBOARDS)
+    names = ("app_users", "bank_links", "bank_accounts", "bank_txns")
+    store.commit(links={n: f"{root.rstrip('/')}/{n}.parquet" for n in names})
+    return dashboards.publish_dashboards(store)
+
+
 def account_refresh_stream(spark, root):
     store = _seeded(spark, root, "account-stream")
     query = sync_stream.account_refresh_stream(

@@ -39,6 +39,7 @@ from spendlake.operators.users import (
     upsert_bank_links,
     upsert_profiles,
 )
+from spendlake.plans.dashboards import DASHBOARDS
 from spendlake.plans.store import TableStore
 from spendlake.session import checkpoint_root
 from spendlake.sources.export import export_manifest, export_tables
@@ -100,6 +101,7 @@ ERASURE_REPORT = StructType(
 )
 
 JOB_SCHEMAS = {
+    **DASHBOARDS,
     "intake_report": INTAKE_REPORT,
     "erasure_report": ERASURE_REPORT,
     "erased_links": StructType([StructField("item_hash", StringType())]),
