@@ -39,7 +39,7 @@ def _stretches(texts: DataFrame, longest: Column) -> DataFrame:
     words = texts.select("label", _words("folded").alias("words"))
     first = words.select("label", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("first"))
     most = F.least(longest, F.size("words") - F.col("first") + 1)
-    spans = first.where(most > 0).select("*", F.explode(F.sequence(F.lit(1), most)).alias("n"))
+    spans = first.where(longest > 0).select("*", F.explode(F.sequence(F.lit(1), most)).alias("n"))
     text = F.array_join(F.slice("words", F.col("first"), F.col("n")), "")
     after = F.get("words", F.col("first") + F.col("n") - 1)
     cut = spans.select("label", text.alias("text"), F.coalesce(after, F.lit(" ")).alias("after"))
@@ -67,7 +67,7 @@ def merchant_aliases(txns: DataFrame) -> DataFrame:
     labels = texts.groupBy("label", "folded").agg(F.sum("n").alias("transaction_count"))
     spelled = labels.join(merchants, "folded", "left")
     longest = merchants.agg(F.coalesce(F.max(F.size(_words("folded"))), F.lit(0))).scalar()
-    others = texts.join(merchants, "folded", "left_anti").select("label", "folded").distinct()
+    others = texts.where("folded != ''").join(merchants, "folded", "left_anti").select("label", "folded").distinct()
     inside = _stretches(others, longest).distinct().join(merchants, "folded")
     best = F.min(F.struct((-F.length("folded")).alias("n"), "folded", "canonical"))["canonical"]
     found = inside.groupBy("label").agg(best.alias("_inside"))

@@ -10,32 +10,39 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from spendlake.functions.columns import amount_bucket, merchant_label, money_sum, month_key, round_money
 from spendlake.operators import reports
 from spendlake.operators.ledger import account_owners
 from spendlake.plans.store import TableStore
 from spendlake.session import checkpoint_root
+from spendlake.sources.schemas import ACCOUNT_FIELDS, BANK_ACCOUNTS, BANK_TXNS, TXN_FIELDS
 
 TOP_MERCHANTS = 10
 BUCKET = 10
 GROUPINGS = ["month", "date", "merchant", "bucket_start"]
-_TOTALS = "total_spend DECIMAL(38,2), transaction_count BIGINT"
-_SCHEMAS = {
-    "dashboard_summary": "user_id BIGINT, account_count BIGINT, transaction_count BIGINT, total_posted_spend DECIMAL(38,2), "
-    "total_pending_spend DECIMAL(38,2), latest_transaction_date DATE",
-    "spend_by_month": f"user_id BIGINT, month STRING, {_TOTALS}",
-    "spend_by_day": f"user_id BIGINT, date DATE, {_TOTALS}",
-    "spend_by_merchant": f"user_id BIGINT, merchant STRING, {_TOTALS}, rank INT",
-    "top_merchants": f"user_id BIGINT, rank INT, merchant STRING, {_TOTALS}",
-    "spend_by_amount_bucket": f"user_id BIGINT, bucket_start BIGINT, bucket_end BIGINT, {_TOTALS}, bucket_label STRING",
-    "recent_transactions": "user_id BIGINT, rank INT, transaction_id STRING, account_id STRING, name STRING, merchant_name STRING, "
-    "amount DECIMAL(18,4), date DATE, pending BOOLEAN, iso_currency_code STRING, unofficial_currency_code STRING",
-    "account_balances": "user_id BIGINT, rank INT, account_id STRING, name STRING, official_name STRING, type STRING, subtype STRING, "
-    "mask STRING, current_balance DECIMAL(18,4), available_balance DECIMAL(18,4), iso_currency_code STRING",
+CENTS = DecimalType(38, 2)
+_USER, _RANK = ("user_id", LongType()), ("rank", IntegerType())
+_TOTALS = [("total_spend", CENTS), ("transaction_count", LongType())]
+_COLUMNS = {
+    "dashboard_summary": [
+        _USER,
+        ("account_count", LongType()),
+        ("transaction_count", LongType()),
+        ("total_posted_spend", CENTS),
+        ("total_pending_spend", CENTS),
+        ("latest_transaction_date", DateType()),
+    ],
+    "spend_by_month": [_USER, ("month", StringType()), *_TOTALS],
+    "spend_by_day": [_USER, ("date", DateType()), *_TOTALS],
+    "spend_by_merchant": [_USER, ("merchant", StringType()), *_TOTALS, _RANK],
+    "top_merchants": [_USER, _RANK, ("merchant", StringType()), *_TOTALS],
+    "spend_by_amount_bucket": [_USER, ("bucket_start", LongType()), ("bucket_end", LongType()), *_TOTALS, ("bucket_label", StringType())],
+    "recent_transactions": [_USER, _RANK, *[(c, BANK_TXNS[c].dataType) for c in TXN_FIELDS]],
+    "account_balances": [_USER, _RANK, *[(c, BANK_ACCOUNTS[c].dataType) for c in ("account_id", *ACCOUNT_FIELDS) if c != "item_id"]],
 }
-DASHBOARDS = {name: StructType.fromDDL(columns) for name, columns in _SCHEMAS.items()}
+DASHBOARDS = {name: StructType([StructField(*column) for column in columns]) for name, columns in _COLUMNS.items()}
 
 
 def user_totals(txns: DataFrame, accounts: DataFrame, links: DataFrame) -> DataFrame:
