@@ -7,6 +7,7 @@ its n-grams, by how many places the two ranks differ, or the length of a profile
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,15 +21,19 @@ from spendlake.llm.shingles import pieces
 from spendlake.llm.suffix_dedup import _text_buffers
 
 ROWS = 1 << 15
-PIECE = 1 << 21
+PIECE = 1 << 18
 UNKNOWN = "und"
 
 
 @lru_cache
 def _letters() -> np.ndarray:
-    """Lower-case letter of each code point up to U+FFFF; 0 for everything else."""
-    lower = lambda c: chr(c).lower() if chr(c).isalpha() else "\0"
-    return np.array([ord(lower(c)[0]) for c in range(0x10000)], np.uint64)
+    """A 16-bit number for the lower-case letter of each code point; 0 for everything else.
+
+    Letters beyond U+FFFF share the numbers of the private use area, which holds no letters.
+    """
+    lower = [ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(sys.maxunicode + 1)]
+    letters = np.array(lower, np.uint32)
+    return np.where(letters > 0xFFFF, 0xE000 | (letters & 0x17FF), letters).astype(np.uint64)
 
 
 def _ranked(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +47,7 @@ def _ranked(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     text = np.zeros(len(row) + len(texts) + 1, np.uint64)
     rows = np.zeros(len(text), np.uint64)
     place = np.arange(len(points)) + row[: len(points)] + 1
-    text[place] = _letters()[np.minimum(points, 0xFFFF)]
+    text[place] = _letters()[points]
     rows[place] = row[: len(points)]
     here = np.flatnonzero(text)
     before, letter, after, owner = text[here - 1], text[here], text[np.minimum(here + 1, len(text) - 1)], rows[here] << np.uint64(48)
@@ -54,9 +59,7 @@ def _ranked(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     count = np.diff(np.append(first, len(grams)))
     grams = grams[first]
     row = grams >> np.uint64(48)
-    order = (row << np.uint64(48)) | ((np.uint64(0xFFFF) - np.minimum(count, 0xFFFF).astype(np.uint64)) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
-    order.sort()
-    order = (order & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    order = np.lexsort((-count, row))
     row = row[order].astype(np.int64)
     new = group_starts(row)
     rank = np.arange(len(row)) - np.flatnonzero(new)[np.cumsum(new) - 1] if len(row) else np.empty(0, np.int64)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spendlake.llm.components import stored
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 class _Words(dict):

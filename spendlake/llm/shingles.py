@@ -11,7 +11,7 @@ import pyarrow as pa
 from spendlake.llm.packed import group_starts, mix
 from spendlake.llm.suffix_dedup import SLICE, _hash_at, _prefix_hash, _text_buffers
 
-PIECE = 8 << 20
+PIECE = 2 << 20
 LONG_WORD = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)

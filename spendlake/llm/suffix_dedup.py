@@ -227,7 +227,7 @@ def _last_digit(length: int, buckets: int):
         )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000)):
             ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
             texts, offsets = _text_buffers(batch.column("text"))
             done, runs = batch.column("done").to_pylist(), batch.column("open").to_pylist()
@@ -306,6 +306,15 @@ def cut_spans(text: Column, spans: Column) -> Column:
     return F.when(spans.isNull(), data).otherwise(F.aggregate(spans, start, step, rest))
 
 
+def whole_characters(text: Column, spans: Column) -> Column:
+    """The spans with their ends moved inwards to where characters of `text` begin, so that a cut splits none."""
+    data = text.cast("binary")
+    found = lambda start, length, pattern: (F.length(F.regexp_extract(F.hex(F.substring(data, start + 1, length)), pattern, 0)) / 2).cast("int")
+    behind = lambda at: found(at, F.lit(3), "^([89AB].)*")
+    before = lambda at: F.when(behind(at) > 0, found(F.greatest(at - 3, F.lit(0)), F.least(at, F.lit(3)), "[C-F].([89AB].)*$")).otherwise(0)
+    return F.transform(spans, lambda s: F.struct((s["start"] + behind(s["start"])).alias("start"), (s["end"] - before(s["end"])).alias("end")))
+
+
 def remove_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with two more columns: `removed_spans` (empty array if none) and `kept_bytes`, what is left.
 
