@@ -279,32 +279,38 @@ def backfill_users(spark, root):
     return jobs.backfill(store, t.sync_pages, t.account_snapshots, store.root + "/files", EXPORT_PREFIX, EXPORT_TIME)
 
 
-def _export(spark, root, dataset: str):
+def _export(spark, root, dataset: str, prefix: str, run_time: dt.datetime, user_ids, writers: int | None):
     t = _t(spark, root)
     store = _seeded(spark, root, f"export-{dataset}")
-    listed_t = reports.list_transactions(*_ledger(t))
-    listed_a = reports.list_accounts(t.bank_accounts, t.bank_links)
+    users = restrict_users(t.app_users, user_ids)
+    listed_t = reports.list_transactions(*_ledger(t), user_ids)
+    listed_a = reports.list_accounts(t.bank_accounts, t.bank_links, user_ids)
     rows = listed_t if dataset == "transactions" else listed_a
-    folder = f"{store.root}/files/{export.run_folder(EXPORT_PREFIX, dataset, EXPORT_TIME)}"
-    export.write_user_csv(rows, folder, dataset, export.writer_count(spark, t.app_users.count()))
-    manifest = export.export_manifest(t.app_users, listed_t, listed_a, EXPORT_PREFIX, EXPORT_TIME)
+    folder = f"{store.root}/files/{export.run_folder(prefix, dataset, run_time)}"
+    export.write_user_csv(rows, folder, dataset, writers or export.writer_count(spark, users.count()))
+    manifest = export.export_manifest(users, listed_t, listed_a, prefix, run_time)
     store.commit({"export_manifest": manifest.where(F.col("dataset") == dataset)})
     return export.read_user_csv(spark, folder, dataset)
 
 
-def export_transactions_csv(spark, root):
-    return _export(spark, root, "transactions")
+# An export covers every user unless `user_ids` names some; `writers` is the number of tasks that write files.
+def export_transactions_csv(
+    spark, root, prefix: str = EXPORT_PREFIX, run_time: dt.datetime = EXPORT_TIME, user_ids=None, writers: int | None = None
+):
+    return _export(spark, root, "transactions", prefix, run_time, user_ids, writers)
 
 
-def export_accounts_csv(spark, root):
-    return _export(spark, root, "accounts")
+def export_accounts_csv(
+    spark, root, prefix: str = EXPORT_PREFIX, run_time: dt.datetime = EXPORT_TIME, user_ids=None, writers: int | None = None
+):
+    return _export(spark, root, "accounts", prefix, run_time, user_ids, writers)
 
 
-def export_manifest(spark, root):
+def export_manifest(spark, root, prefix: str = EXPORT_PREFIX, run_time: dt.datetime = EXPORT_TIME, user_ids=None):
     t = _t(spark, root)
-    listed_t = reports.list_transactions(*_ledger(t))
-    listed_a = reports.list_accounts(t.bank_accounts, t.bank_links)
-    return export.export_manifest(t.app_users, listed_t, listed_a, EXPORT_PREFIX, EXPORT_TIME)
+    listed_t = reports.list_transactions(*_ledger(t), user_ids)
+    listed_a = reports.list_accounts(t.bank_accounts, t.bank_links, user_ids)
+    return export.export_manifest(restrict_users(t.app_users, user_ids), listed_t, listed_a, prefix, run_time)
 
 
 def incremental_sync_stream(spark, root):

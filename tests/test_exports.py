@@ -6,8 +6,12 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from spendlake.plans import from_tables
 from spendlake.sources import export
 from spendlake.sources.schemas import APP_USERS
+from tests.conftest import DATA_DIR
 
 RUN = dt.datetime(2026, 7, 1, 13, 0, tzinfo=dt.timezone.utc)
 
@@ -46,3 +50,16 @@ def test_accounts_keep_mask_zeros_and_manifest(spark, scratch):
     assert got[(7, "accounts")]["rows_uploaded"] == 1 and got[(7, "accounts")]["status"] == "ok"
     assert got[(7, "transactions")]["status"] == "no_data" and got[(7, "transactions")]["location"] is None
     assert got[(9, "accounts")]["rows_uploaded"] == 0
+
+
+def test_exports_take_prefix_time_users_and_writers(spark):
+    root = str(DATA_DIR / "sf0.001")
+    every = from_tables.list_accounts(spark, root)
+    chosen = sorted({r.user_id for r in every.select("user_id").distinct().collect()})[:3]
+    when = dt.datetime(2026, 8, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+    got = from_tables.export_accounts_csv(spark, root, "/a/b/", when, chosen, writers=2)
+    assert got.count() == every.where(F.col("user_id").isin(chosen)).count() > 0
+    files = got.inputFiles()
+    assert all("/files/a/b/accounts_20260802T030405Z/user_id=" in path for path in files)
+    manifest = from_tables.export_manifest(spark, root, "/a/b/", when, chosen).where("dataset = 'accounts'").collect()
+    assert {r.location for r in manifest} == {f"a/b/accounts_20260802T030405Z/user_id={u}" for u in chosen}
