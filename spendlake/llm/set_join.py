@@ -1,12 +1,16 @@
 """Documents whose sets of word shingles overlap by a given Jaccard similarity, found exactly.
 
 Two sets with similarity of at least t differ in at most H = (1 - t) / (1 + t) * (|x| + |y|) shingles.
-Sets are grouped into size bands; within a band the universe of shingles is hashed into segments, a few
-more than H, so that similar sets agree in at least one whole segment. Each set is indexed by the
-fingerprints of its segments. Empty segments are not indexed, as they would bring unrelated sets together,
-so a set is sure to meet its partners only if more than H of its segments hold shingles. Sets with fewer
-are hashed again, each time into other segments; a pair can miss each other only if both sets do. The few
-that are left after the last time are indexed by their single shingles, of which similar sets share some.
+Sets are grouped into size bands; within a band the universe of shingles is hashed into segments. Each set is
+indexed by the fingerprints of its segments, and in some segments also by its one-deletion neighbourhood: what is
+left of the segment without one of its shingles. Sets that don't meet in a segment differ there by one shingle at
+least, and by two where neighbourhoods are indexed. Once these numbers add up to more than H, similar sets must meet.
+
+Empty segments are not indexed, as they would bring unrelated sets together, so the sum depends on the set. How many
+segments a band has, and how many of them carry neighbourhoods, is what costs least among the ways in which nearly
+all of its sets reach the sum. Sets that fall short are hashed again, with more neighbourhoods each time; a pair can
+miss each other only if both sets fall short. The few that are left after the last time are indexed by their
+single shingles, of which similar sets share some.
 
 Sets that share a segment are compared by parity sketches as wide as their size asks for, which never reject a
 similar pair, and the pairs left are verified on the full sets. Equal sets are one set from the start, and segments
@@ -32,18 +36,22 @@ from spendlake.llm.shingles import pieces, shingle_sets
 SKETCHES = 6  # sketches have 8, 16, ... 256 words of 64 bits
 SMALL_GROUP = 16
 MAX_BANDS = 60
-TIMES = 8  # that a set with too many empty segments is hashed
+#: Parts of the segments that can carry neighbourhoods. A set that falls short is hashed again with the next larger part.
+SHARES = np.array([0.0, 0.25, 0.5, 1.0])
+TIMES = 6  # that a set with too many empty segments is hashed
+SINGLE_COST = 8  # of indexing a lone shingle, which unrelated sets may share, beside 1 for larger parts of a set
 ENTRY = ["u8", "u8", "i8"]  # segment fingerprint, set fingerprint, document
 MEMBER = ["u8", "u1", "i8", "i8", "u4"]  # block, side, document, component, size; then the sketch's words
 
 
 @lru_cache
-def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest size of each band, and the segments of each band; none where similar sets are equal."""
+def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest size of each band, its segments (none where similar sets are equal), and the place in SHARES it starts with."""
     lows = [1]
     while len(lows) <= MAX_BANDS:
         lows.append(max(lows[-1] + 1, math.ceil(lows[-1] * 1.5)))
-    return np.array(lows), np.array([_segments(low, high - 1, percent) for low, high in zip(lows, lows[1:])])
+    plans = [_allocate(low, high - 1, percent) for low, high in zip(lows, lows[1:])]
+    return np.array(lows), *np.array(plans).T
 
 
 def _most_different(size: np.ndarray, largest: np.ndarray, percent: int) -> np.ndarray:
@@ -51,58 +59,88 @@ def _most_different(size: np.ndarray, largest: np.ndarray, percent: int) -> np.n
     return (100 - percent) * (size + np.minimum(largest, 100 * size // percent)) // (100 + percent)
 
 
-def _segments(low: int, high: int, percent: int) -> int:
-    """The fewest segments of which about nineteen in twenty sets of a band fill more than they can differ in."""
+def _allocate(low: int, high: int, percent: int) -> tuple[int, int]:
+    """The cheapest number of segments and share of neighbourhoods that about nineteen in twenty sets of a band can do with."""
     size = np.array([math.ceil(low * percent / 100), low, math.ceil(high * percent / 100), high])
     most = _most_different(size, high, percent)
     if not most[-1]:
-        return 0
-    n = int(most[-1]) + 1
-    while n < 4 * high:
-        empty = n * (1 - 1 / n) ** size
-        spread = np.sqrt(np.maximum(n * (n - 1) * (1 - 2 / n) ** size + empty - empty**2, 0))
-        if (n - empty - 1.65 * spread > most + 0.5).all():
-            break
-        n += 1 + n // 100
-    return n
+        return 0, 0
+    plans = []
+    for share in range(len(SHARES)):
+        n = int(most[-1] / (1 + SHARES[share])) + 1
+        while n < 4 * high and not _enough(n, SHARES[share], size, most):
+            n += 1 + n // 100
+        plans.append((_cost(n, SHARES[share], high), n, share))
+    return min(plans)[1:]
+
+
+def _holding(n: int, size: np.ndarray | int, shingles: int) -> np.ndarray:
+    """Chance that one of n segments holds exactly so many shingles of a set."""
+    chance = 1.0
+    for k in range(shingles):
+        chance = chance * (size - k) / (k + 1) / n
+    return chance * (1 - min(1 / n, 1 - 1e-9)) ** np.maximum(size - shingles, 0)
+
+
+def _enough(n: int, share: float, size: np.ndarray, most: np.ndarray) -> bool:
+    """Whether sets of each size that don't meet would nearly always differ in more than `most` shingles."""
+    empty = n * _holding(n, size, 0)
+    spread = np.sqrt(np.maximum(n * (n - 1) * np.maximum(1 - 2 / n, 0) ** size + empty - empty**2, 0))
+    twice = 1 - _holding(n, size, 0) - _holding(n, size, 1)
+    spread = spread + np.sqrt(np.maximum(n * share * twice * (1 - twice), 0))
+    return bool((n - empty + n * share * twice - 1.65 * spread > most + 0.5).all())
+
+
+def _cost(n: int, share: float, size: int) -> float:
+    """Expected entries of a set in the index, lone shingles weighted by SINGLE_COST."""
+    none, one, two = (_holding(n, size, k) for k in range(3))
+    entries = n * (1 - none) + share * (size - n * one)
+    return entries + (SINGLE_COST - 1) * n * (one + share * 2 * two)
 
 
 def _entries(row: np.ndarray, shingle: np.ndarray, rows: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Segment fingerprints of every set, in its own band and in the next one if its partners reach it."""
-    lows, plan = _bands(percent)
+    """Fingerprints of every set's segments and neighbourhoods, in its own band and in all that its larger partners reach."""
+    lows, plan, shares = _bands(percent)
     size = np.bincount(row, minlength=rows)
     own = np.searchsorted(lows, np.maximum(size, 1), "right") - 1
-    reaches = 100 * size >= percent * lows[own + 1]
     out_row, out_key = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for band, here in ((own, size > 0), (own + 1, reaches & (size > 0))):
-        segments = plan[np.minimum(band, len(plan) - 1)]
-        most = _most_different(size, lows[np.minimum(band + 1, len(lows) - 1)] - 1, percent)
-        left = here & (segments > 0)
+    further = 0
+    while (here := (size > 0) & (100 * size >= percent * lows[np.minimum(own + further, len(lows) - 1)])).any():
+        band = np.minimum(own + further, len(plan) - 1)
+        most = _most_different(size, lows[band + 1] - 1, percent)
+        further += 1
+        left = here & (plan[band] > 0)
         r, s = row[left[row]], shingle[left[row]]
         for time in range(TIMES):
             if not len(r):
                 break
-            segment = mix(s + np.uint64(77 + time)) % segments[r].astype(np.uint64)
-            order = np.argsort((r.astype(np.uint64) << np.uint64(32)) | segment, kind="stable")
-            r, s, segment = r[order], s[order], segment[order]
-            at = np.flatnonzero(group_starts(r, segment))
-            total = np.add.reduceat(mix(s ^ np.uint64(0xA5A5A5A5)), at)
-            place = segment[at] * np.uint64(0x9E3779B97F4A7C15) + (band[r[at]] * TIMES + time).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-            out_row.append(r[at])
-            out_key.append(mix(total + place))
-            again = (np.bincount(r[at], minlength=rows) <= most)[r]
-            r, s = r[again], s[again]
+            segments = plan[band[r]]
+            segment = (mix(s + np.uint64(77 + time)) % segments.astype(np.uint64)).astype(np.int64)
+            order = np.argsort((r << 32) | segment, kind="stable")
+            r, s, segment, segments = r[order], s[order], segment[order], segments[order]
+            new = group_starts(r, segment)
+            at, part = np.flatnonzero(new), np.cumsum(new) - 1
+            one = mix(s ^ np.uint64(0xA5A5A5A5))
+            total = np.add.reduceat(one, at)
+            place = segment[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (band[r[at]] * TIMES + time).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+            share = SHARES[np.minimum(shares[band[r[at]]] + time, len(SHARES) - 1)]
+            around = (np.diff(np.append(at, len(r))) > 1) & (segment[at] < share * segments[at])
+            near = around[part]
+            out_row += [r[at], r[near]]
+            out_key += [mix(total + place), mix((total + place)[part[near]] - one[near])]
+            short = np.bincount(r[at], weights=1 + around, minlength=rows) <= most
+            r, s = r[short[r]], s[short[r]]
         out_row.append(r)
         out_key.append(mix(s ^ np.uint64(0x5BA45E)))
     return np.concatenate(out_row), np.concatenate(out_key)
 
 
-def _fingerprints(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
+def _fingerprints(row: np.ndarray, shingle: np.ndarray, rows: int, seed: int = 0x1234567) -> np.ndarray:
     """One fingerprint per set: equal sets, equal fingerprints; 0 for an empty set."""
     out = np.zeros(rows, np.uint64)
     if len(row):
         at = np.flatnonzero(group_starts(row))
-        out[row[at]] = mix(np.add.reduceat(mix(shingle ^ np.uint64(0x1234567)), at)) | np.uint64(1)
+        out[row[at]] = mix(np.add.reduceat(mix(shingle ^ np.uint64(seed)), at)) | np.uint64(1)
     return out
 
 
@@ -189,8 +227,9 @@ def _describe(width: int, percent: int):
             odd = np.bincount(64 * ends[row] + bit, minlength=64 * ends[-1]) % 2
             sketch = np.packbits(odd.astype(bool), bitorder="little")
             sketches = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(sketch)])
-            marks = _fingerprints(row, shingle, len(size)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size), pa.array(marks), sketches], ["id", "size", "mark", "sketch"])
+            marks = [pa.array(_fingerprints(row, shingle, len(size), seed).view(np.int64)) for seed in (0x1234567, 0x89ABCDEF)]
+            mark = pa.StructArray.from_arrays(marks, ["x", "y"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size), mark, sketches], ["id", "size", "mark", "sketch"])
 
     return work
 
@@ -315,7 +354,7 @@ def similar_documents(documents: DataFrame, percent: int = 90, width: int = 3, i
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     entries = docs.mapInArrow(_index(width, percent, buckets), SCHEMA)
     blocks = by_bucket(by_bucket(entries, _blocks(buckets), SCHEMA), _blocks_of_documents, "id long, blocks binary")
-    described = docs.mapInArrow(_describe(width, percent), "id long, size long, mark long, sketch binary")
+    described = docs.mapInArrow(_describe(width, percent), "id long, size long, mark struct<x: long, y: long>, sketch binary")
     described = stored(described.join(blocks, "id", "left"))
     members = described.where("blocks IS NOT NULL").drop("mark")
 
@@ -336,7 +375,7 @@ def similar_documents(documents: DataFrame, percent: int = 90, width: int = 3, i
 
 
 def _classes(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Equal sets share the component of the smallest id among them, which stood for them in the search."""
-    copies = sets.where("size > 0").groupBy("mark").agg(F.min("id").alias("first"))
-    named = copies.join(components.withColumnRenamed("id", "first"), "first", "left").select("mark", F.coalesce("component", "first").alias("component_id"))
-    return sets.join(named, "mark", "left").select("id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    """Sets of equal size and marks (128 bits) share the component of the smallest id among them, which stood for them in the search."""
+    copies = sets.where("size > 0").groupBy("size", "mark").agg(F.min("id").alias("first"))
+    named = copies.join(components.withColumnRenamed("id", "first"), "first", "left").select("size", "mark", F.coalesce("component", "first").alias("component_id"))
+    return sets.join(named, ["size", "mark"], "left").select("id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

@@ -12,7 +12,7 @@ from spendlake.llm.packed import group_starts, mix
 from spendlake.llm.suffix_dedup import SLICE, _hash_at, _prefix_hash, _text_buffers
 
 PIECE = 2 << 20
-LONG_WORD = 1 << 16
+LONG_WORD = 64  # longer words get a cryptographic hash: sums of powers coincide for long regular patterns
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -53,9 +53,9 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sums = _prefix_hash(data[begin : begin + SLICE])
         hashes[short] = _hash_at(sums, start[short] - begin, end[short] - begin)
         at = to
-    for k in np.flatnonzero(end - start > LONG_WORD):
-        digest = hashlib.blake2b(data[start[k] : end[k]].tobytes(), digest_size=8).digest()
-        hashes[k] = np.frombuffer(digest, np.uint64)[0]
+    long = np.flatnonzero(end - start > LONG_WORD)
+    digests = [hashlib.blake2b(data[s:e], digest_size=8).digest() for s, e in zip(start[long], end[long])]
+    hashes[long] = np.frombuffer(b"".join(digests), np.uint64)
     return np.searchsorted(offsets, start, "right") - 1, hashes
 
 

@@ -80,7 +80,16 @@ def test_finds_every_similar_set(spark, texts, percent, width):
     assert found == {doc: (len(s), group[doc]) for doc, s in sets.items()}
 
 
-@pytest.mark.parametrize("percent", [80, 90])
+def test_long_regular_words_differ(spark):
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate({97: "b", 98: "a"})
+    rows = [(1, word), (2, word.translate({97: "b", 98: "a"})), (3, word.upper())]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component_id for r in found} == {1: 1, 2: 2, 3: 1}
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
 def test_similar_sets_meet_and_others_do_not(percent):
     rng = np.random.default_rng(8)
     sizes = np.repeat(np.arange(10, 400, 3), 8)
