@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendlake.llm import chat, language, mixing, outliers, packing, warc
-from spendlake.llm.page_text import visible_text
+from spendlake.llm.page_text import extract, visible_text
 
 
 @pytest.mark.parametrize(
@@ -32,12 +32,34 @@ from spendlake.llm.page_text import visible_text
         ("<a title='a hidden gem'>text</a> <a data-style='display:none'>more</a><b HIDDEN=''>no</b>", "text more"),
         ("Say: <textarea>a <b> &amp; c</textarea> <div hidden><textarea>no</textarea></div>", "Say: a <b> & c"),
         ("Say:<textarea>\na\n  b</textarea>c", "Say:\na\n  b\nc"),
+        ("a<svg><title>no</title><text x='1'>Sales</text><text>2025</text><desc>no</desc></svg>b", "aSales 2025 b"),
+        ("Size: <select><option>S<option selected>M<option>L</select>.", "Size: M."),
+        ("<select><option disabled>Pick one<option>S</select> <select multiple><option>x<option>y</select>z", "S\nx\ny\nz"),
+        ("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>after", "yes\nafter"),
+        ("<table><tr><td rowspan=2>Fruit<td>apple<tr><td>pear<tr><td>Nut<td>hazel</table>", "Fruit  apple\n       pear\nNut    hazel"),
+        ("<table><tr><td colspan=2>Both<td>end<tr><td>a<td>b<td>c</table>", "Both     end\na     b  c"),
+        ("<table><tr>" + "<td>x" * 300 + "<tr>" + "<td>" * 299 + "<td>y</table>", "  ".join("x" * 300) + "\n" + " " * 897 + "y"),
     ],
 )
 def test_visible_text(page, text):
     assert visible_text(page) == text
 
 
+@pytest.mark.parametrize("tag", ["<blockquote>", "<div><p>", "<ul><li>", "<table><tr><td>", "<b> ", "<p><button><div>", "<svg><text> "])
+def test_deep_pages_keep_their_text_and_stay_small(tag):
+    words = [f"w{k}" for k in range(30_000)]
+    text = visible_text("".join(tag + word for word in words))
+    assert [w for w in text.split() if w != "-"] == words
+    assert len(text) < 100 * len(words)
+
+
+def test_page_texts_of_a_table(spark):
+    rows = [(1, "<p>a", "old"), (1, "<p>a", "old"), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    assert sorted(map(tuple, extract(pages).collect()), key=str) == [(1, "a"), (1, "a"), (None, "")]
+    assert extract(pages.limit(0)).count() == 0
+
+
 def test_archives_keep_pages_and_refer_to_the_first_copy(spark, scratch):
     long = "é\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(3, "u 1", long), (1, None, long), (2, "u", None), (4, "u", "short"), (5, "u", "short"), (6, "u", long + "!")]
