@@ -3,10 +3,10 @@
 Fixed rules first reject texts that are too short or mostly repeat themselves. The others are compared
 within their language and source: a robust centre and covariance of their transformed statistics come
 from the three quarters of documents that lie closest together (minimum covariance determinant, by
-concentration steps), so that junk does not widen the measure it is judged by. Where a source has too few
-documents for that, they are compared with all of their language, and those of a small language with the
-whole corpus. A document is rejected when its Mahalanobis distance from that centre is too large. All of
-it is DataFrame expressions.
+concentration steps), so that junk does not widen the measure it is judged by. The fewer documents a source
+has, the more its centre and covariance lean on those of its language, and a small language's on the whole
+corpus's. A document is rejected when its Mahalanobis distance from that centre is too large. All of it is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from spendlake.llm.components import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 ORIGIN = ["lang", "source"]
-GROUP = ["level", *ORIGIN]  # level 0: a source of a language, 1: a language, 2: the corpus
+GROUP = ["level", *ORIGIN]
+LEVELS = [0, 1, 2]  # a source of a language, a language, the corpus
 AXES = ["word_length", "symbols", "lines", "repeats"]
 #: Spread that a statistic has at least: differences below it are never unusual.
 FLOOR = {"word_length": 0.15, "symbols": 0.15, "lines": 0.15, "repeats": 0.15}
 CORE = 0.75
 STEPS = 3
-SMALLEST_GROUP = 50
+#: Documents that the shape of the wider group counts as, beside a group's own.
+PRIOR = 50
 #: Squared distance of the median, and of about one in a million, of normal data with four statistics.
 MEDIAN, CUT = 3.357, 33.4
 BROADCAST_GROUPS = 10_000
@@ -41,18 +43,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that the text holds twice or more.
 
-    Windows are sorted as numbers: a hash in the high bits, the place in the low ones.
+    Windows are sorted as numbers: a hash in the high bits, the place in the low ones. In a long text the places
+    leave few bits for the hash, so the windows found are compared once more, by another hash.
     """
 
-    def of(words: Column, bits: Column) -> Column:
-        window = lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])
-        coded = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: window(i).bitwiseAND(-bits) + i)
-        return _let(F.sort_array(coded), lambda s: repeated(s, bits))
-
-    def repeated(s: Column, bits: Column) -> Column:
+    def again(places: Column, code: Callable[[Column], Column], bits: Column) -> Column:
+        """Those places whose window has the same code as another one."""
         hashed = lambda x: x.bitwiseAND(-bits)
-        again = lambda x, i: (hashed(x) == hashed(F.get(s, i - 1))) | (hashed(x) == hashed(F.get(s, i + 1)))
-        places = F.sort_array(F.transform(F.filter(s, lambda x, i: F.coalesce(again(x, i), F.lit(False))), lambda x: x.bitwiseAND(bits - 1)))
+        alike = lambda s: lambda x, i: F.coalesce((hashed(x) == hashed(F.get(s, i - 1))) | (hashed(x) == hashed(F.get(s, i + 1))), F.lit(False))
+        found = _let(F.sort_array(F.transform(places, lambda i: hashed(code(i)) + i)), lambda s: F.filter(s, alike(s)))
+        return F.transform(found, lambda x: x.bitwiseAND(bits - 1))
+
+    def of(words: Column, bits: Column) -> Column:
+        word = lambda i: F.get(words, i.cast("int"))
+        every = F.sequence(F.lit(0).cast("long"), F.size(words).cast("long") - 3)
+        first = again(every, lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2)), bits)
+        places = F.sort_array(again(first, lambda i: F.xxhash64(word(i + 2), word(i), word(i + 1)), bits))
         start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
         step = lambda a, p: F.struct(p.alias("last"), (a["n"] + F.least(p - a["last"], F.lit(3))).alias("n"))
         return F.aggregate(places, start, step, lambda a: a["n"])
@@ -92,19 +98,6 @@ def _with(rows: DataFrame, table: DataFrame, groups: int, keys: list[str] = GROU
     return rows.join(F.broadcast(renamed) if groups <= BROADCAST_GROUPS else renamed, same, "left").drop(*[f"_{g}" for g in keys])
 
 
-def _levels(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Per language and source the level its documents are judged at, and the levels whose shapes they help to fit."""
-    sizes = stored(rows.groupBy(*ORIGIN).agg(F.count_if(~F.col("base_failed")).alias("n")))
-    groups = sizes.count()
-    langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
-    small = langs.agg(F.coalesce(F.min("n_lang"), F.lit(0)) < SMALLEST_GROUP).first()[0]
-    known = _with(sizes, langs, groups, ["lang"])
-    level = F.when(F.col("n") >= SMALLEST_GROUP, 0).when(F.col("n_lang") >= SMALLEST_GROUP, 1).otherwise(2)
-    uses = [F.col("n") >= SMALLEST_GROUP, (F.col("n_lang") >= SMALLEST_GROUP) & (F.col("least") < SMALLEST_GROUP), F.lit(small)]
-    fits = F.array_compact(F.array(*[F.when(used, k) for k, used in enumerate(uses)]))
-    return stored(known.select(*ORIGIN, level.alias("level"), fits.alias("fits"))), groups
-
-
 def _at_level(rows: DataFrame) -> DataFrame:
     """Leaves out of a row's group what its level does not tell apart."""
     return rows.withColumns({"lang": F.when(F.col("level") < 2, F.col("lang")), "source": F.when(F.col("level") < 1, F.col("source"))})
@@ -119,15 +112,23 @@ def _distance() -> Column:
     return reduce(Column.__add__, [z * z for z in solved])
 
 
+PAIRS = [(i, j) for i in range(len(AXES)) for j in range(i + 1)]
+SHAPE = [*[f"m{i}" for i in range(len(AXES))], *[f"v{i}{j}" for i, j in PAIRS]]
+
+
 def _shape(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the covariance of each group's rows, with the floor added to the diagonal."""
-    pairs = [(i, j) for i in range(len(AXES)) for j in range(i + 1)]
-    shape = rows.groupBy(*GROUP).agg(*[F.avg(a).alias(f"m{i}") for i, a in enumerate(AXES)], *[F.covar_pop(AXES[i], AXES[j]).alias(f"v{i}{j}") for i, j in pairs])
-    for i, j in pairs:
+    """Centre and covariance of each group's rows."""
+    covariances = [F.covar_pop(AXES[i], AXES[j]).alias(f"v{i}{j}") for i, j in PAIRS]
+    return _factored(rows.groupBy(*GROUP).agg(*[F.avg(a).alias(f"m{i}") for i, a in enumerate(AXES)], *covariances))
+
+
+def _factored(shape: DataFrame) -> DataFrame:
+    """Adds the Cholesky factor of the covariance, with the floor added to its diagonal."""
+    for i, j in PAIRS:
         known = reduce(Column.__sub__, [F.col(f"c{i}{k}") * F.col(f"c{j}{k}") for k in range(j)], F.col(f"v{i}{j}"))
         value = F.sqrt(F.greatest(known, F.lit(0.0)) + FLOOR[AXES[i]] ** 2) if i == j else known / F.col(f"c{j}{j}")
         shape = shape.withColumn(f"c{i}{j}", value)
-    return shape.drop(*[f"v{i}{j}" for i, j in pairs])
+    return shape
 
 
 def _robust_shapes(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -142,24 +143,40 @@ def _robust_shapes(rows: DataFrame) -> tuple[DataFrame, int]:
         limit = far.groupBy(*GROUP).agg(quantile("d", CORE).alias("limit"))
         shape = stored(_shape(_with(far, limit, groups).where("d <= limit")))
     far = _with(rows, shape, groups).select(*GROUP, _distance().alias("d"))
-    scale = far.groupBy(*GROUP).agg(F.greatest(quantile("d", 0.5) / MEDIAN, F.lit(1.0)).alias("scale"))
-    return stored(_with(shape, scale, groups)), groups
+    scale = far.groupBy(*GROUP).agg(F.greatest(quantile("d", 0.5) / MEDIAN, F.lit(1.0)).alias("scale"), F.count("*").alias("n"))
+    return _with(shape, scale, groups).select(*GROUP, "n", "scale", *SHAPE), groups
+
+
+def _leaning(origins: DataFrame, shapes: DataFrame, groups: int) -> DataFrame:
+    """Per language and source its shape, leaning on the wider groups' the more the fewer documents it has."""
+    own = [F.col(c).alias(f"own_{c}") for c in ORIGIN]
+    asked = _at_level(origins.select(*own, *ORIGIN, F.explode(F.array(*map(F.lit, LEVELS))).alias("level")))
+    values = F.struct("n", "scale", *SHAPE)
+    found = _with(asked, shapes, groups).groupBy(*[f"own_{c}" for c in ORIGIN]).agg(*[F.max(F.when(F.col("level") == k, values)).alias(f"l{k}") for k in LEVELS])
+
+    def blended(name: str) -> Column:
+        value = F.col(f"l{LEVELS[-1]}.{name}")
+        for k in reversed(LEVELS[:-1]):
+            n = F.col(f"l{k}.n")
+            value = F.coalesce((n * F.col(f"l{k}.{name}") + PRIOR * value) / (n + PRIOR), value)
+        return value.alias(name)
+
+    return _factored(found.select(*[F.col(f"own_{c}").alias(c) for c in ORIGIN], *[blended(c) for c in ("scale", *SHAPE)]))
 
 
 def judge(documents: DataFrame, least_words: int = 50, most_repeated: int = 50, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """One row per document: `id`, its statistics, `base_failed`, `distance` and `kept`.
 
     `base_failed`: fewer than `least_words` words, or over `most_repeated` percent of them in repeated windows.
-    Where a source has under 50 other documents in a language, these are judged by the shape of the language, and
-    where that has under 50, by the shape of the corpus. A null language or source is a group like any other.
+    A null text has no words, so it fails. A null language or source is a group like any other. Rows that share an
+    id are judged one by one. Where all documents fail the base rules, there is nothing to measure a `distance` from.
     """
     named = documents.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), text_statistics(F.col(text_col)).alias("s"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     rows = stored(named.select("id", *ORIGIN, "s.*").withColumn("base_failed", failed).select("*", *_axes()))
-    levels, origins = _levels(rows)
-    leveled = _with(rows, levels, origins, ORIGIN)
-    fitted = leveled.where("NOT base_failed").select(F.explode("fits").alias("level"), *ORIGIN, *AXES)
+    fitted = rows.where("NOT base_failed").select(F.explode(F.array(*map(F.lit, LEVELS))).alias("level"), *ORIGIN, *AXES)
     shapes, groups = _robust_shapes(_at_level(fitted))
-    measured = _with(_at_level(leveled), shapes, groups).withColumn("distance", F.sqrt(_distance() / F.col("scale")))
+    shapes = stored(_leaning(rows.select(*ORIGIN).distinct(), shapes, groups))
+    measured = _with(rows, shapes, shapes.count(), ORIGIN).withColumn("distance", F.sqrt(_distance() / F.col("scale")))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= F.lit(CUT**0.5))
     return measured.select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", kept.alias("kept"))

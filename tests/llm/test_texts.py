@@ -120,6 +120,28 @@ def test_quality_rules_judge_small_sources_and_languages(spark):
     assert len(found) == len(rows) and all(r.distance is not None for r in found)
 
 
+def test_words_of_repeated_windows_are_counted_exactly(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefg"[: rng.randint(1, 7)], k=rng.randint(0, 60))) for _ in range(60)]
+    texts += [" ".join(map(str, range(1_500_000))), " ".join(map(str, range(400_000))) + " 5 6 7 8"]
+
+    def repeated(text):
+        words = text.split()
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        seen = collections.Counter(windows)
+        return len({k + i for k, w in enumerate(windows) if seen[w] > 1 for i in range(3)})
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = docs.select("doc_id", outliers.text_statistics(F.col("text")).alias("s")).collect()
+    assert {r.doc_id: r.s.n_repeat_words for r in found} == {k: repeated(t) for k, t in enumerate(texts)}
+
+
+def test_quality_rules_of_tables_without_usable_texts(spark):
+    docs = spark.createDataFrame([(1, None, None, None), (1, "", "en", "s")], "doc_id long, text string, lang string, source string")
+    assert [(r.id, r.kept, r.distance) for r in outliers.judge(docs).collect()] == [(1, False, None)] * 2
+    assert outliers.judge(docs.limit(0)).count() == 0
+
+
 def test_mixing_repeats_sources_at_their_rates(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 < 9, "large").alias("source"))
     rates = mixing.source_rates(docs, {"small": 1, "large": 1})
