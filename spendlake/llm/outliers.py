@@ -64,7 +64,7 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(places, start, step, lambda a: a["n"])
 
     bits = F.pow(F.lit(2), F.ceil(F.log2(F.size(words) + 1))).cast("long")
-    return F.when(F.size(words) >= 3, of(words, bits)).otherwise(F.lit(0).cast("long"))
+    return F.when(F.size(words) >= 3, _let(bits, lambda b: of(words, b))).otherwise(F.lit(0).cast("long"))
 
 
 def text_statistics(text: Column) -> Column:
