@@ -84,20 +84,24 @@ def group_starts(*sorted_keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def split_groups(sorted_key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Splits groups of two and more rows into blocks of bounded size in which each pair of rows meets once.
-
-    Returns row, block and side, one entry per row and block. In a block, rows of side 0 pair with each
-    other, those of side 1 with those of side 2.
-    """
+def number_chunks(sorted_key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's chunk of at most BLOCK rows within its group, and the number of chunks in the group (0 for lone rows)."""
     at = np.flatnonzero(group_starts(sorted_key))
     count = np.diff(np.append(at, len(sorted_key)))
     group = np.repeat(np.arange(len(at)), count)
     chunk = (np.arange(len(sorted_key)) - at[group]) // BLOCK
-    copies = np.where(count[group] > 1, (count[group] + BLOCK - 1) // BLOCK, 0)
-    row = np.repeat(np.arange(len(sorted_key)), copies)
-    other = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
+    return chunk, np.where(count[group] > 1, (count[group] + BLOCK - 1) // BLOCK, 0)
+
+
+def pair_chunks(key: np.ndarray, chunk: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sends each row to one block for every chunk of its group, so that each pair of rows meets in one block.
+
+    Returns row, block and side, one entry per row and block. In a block, rows of side 0 pair with each
+    other, those of side 1 with those of side 2. Rows of a group need not be given together.
+    """
+    row = np.repeat(np.arange(len(key)), chunks)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
     mine = chunk[row]
     low, high = np.minimum(mine, other).astype(np.uint64), np.maximum(mine, other).astype(np.uint64)
-    block = mix(sorted_key[row] + low * np.uint64(0x9E3779B97F4A7C15) + high * np.uint64(0xC2B2AE3D27D4EB4F))
+    block = mix(key[row] + low * np.uint64(0x9E3779B97F4A7C15) + high * np.uint64(0xC2B2AE3D27D4EB4F))
     return row, block, np.where(mine == other, 0, np.where(mine < other, 1, 2)).astype(np.uint8)

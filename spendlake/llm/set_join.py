@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.components import connected_components, stored, written
-from spendlake.llm.packed import ARROW_SCHEMA, SCHEMA, bucket_count, by_bucket, deal, gather, group_starts, mix, split_groups
+from spendlake.llm.packed import ARROW_SCHEMA, SCHEMA, bucket_count, by_bucket, deal, gather, group_starts, mix, number_chunks, pair_chunks
 from spendlake.llm.shingles import pieces, shingle_sets
 
 SKETCHES = 6  # sketches have 8, 16, ... 256 words of 64 bits
@@ -173,7 +173,7 @@ def _blocks(buckets: int):
         key, mark, doc = key[order], mark[order], doc[order]
         new = group_starts(key, mark)
         key, doc = key[new], doc[new]
-        source, block, side = split_groups(key)
+        source, block, side = pair_chunks(key, *number_chunks(key))
         if len(block):
             block, doc, side = _named_by_members(block, doc[source], side)
             yield deal(doc, [doc, block, side], buckets)

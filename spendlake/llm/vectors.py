@@ -1,15 +1,18 @@
 """Near-duplicate vectors, retrieved through the order of their nearest reference points.
 
-Each vector is described by its few nearest pivots out of a fixed sample. Pivots lie apart, so that a large
+Each vector is described by its nearest pivots out of a sample, nearest first. Pivots lie apart, so that a large
 group of near copies holds few of them: among many, their order would be noise. Vectors with a high cosine
-have mostly the same ones, so the inverted lists are kept per combination of `SHARED` pivots: two vectors
-that share so many meet in a list, however long the lists of single pivots are. Pairs that meet are
+have mostly the same pivots at the front. So the inverted lists are kept per combination of `SHARED` pivots, and
+a vector enters those whose places in its order add up to `FRONT` at most: two vectors meet once they share
+so many pivots near the front of both orders, however long the lists of single pivots are. Pairs that meet are
 verified by their cosine in double precision, and counted in the first list they share only.
-Equal vectors are one vector from the start, with a count; long lists are split into blocks.
+Equal vectors are one vector from the start, with a count. Long lists are compared in blocks; each vector
+works out by itself which blocks it goes to, so no task holds more than the members of a list.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -19,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.components import connected_components, spanning_pairs, stored
-from spendlake.llm.packed import SCHEMA, bucket_count, by_bucket, deal, gather, group_starts, split_groups
+from spendlake.llm.packed import BLOCK, SCHEMA, bucket_count, by_bucket, deal, gather, group_starts, number_chunks, pair_chunks
 
-NEAREST = 7
+NEAREST = 9
 SHARED = 3
+FRONT = 9
+MOST_PIVOTS = 1024  # these make some 100 million lists, enough for billions of vectors
 APART = 0.8  # pivots have a lower cosine than this to each other
 DRAWN = 1024
+SENT = 25_000  # copies of vectors that a task holds at once while it sends them
 
 
 def _unit(column: pa.Array, width: int) -> np.ndarray:
@@ -38,16 +44,18 @@ def _unit(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Numbers of each vector's nearest pivots, ascending."""
-    return np.sort(np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :NEAREST], axis=1)
+    """Numbers of each vector's nearest pivots, nearest first; those equally near by number."""
+    return np.argsort(-np.round(vectors @ pivots.T, 9), axis=1, kind="stable")[:, :NEAREST]
 
 
 def _list_keys(nearest: np.ndarray) -> np.ndarray:
-    """One key per vector and combination of its pivots."""
-    picks = list(combinations(range(nearest.shape[1]), min(SHARED, nearest.shape[1])))
-    key = np.zeros((len(nearest), len(picks)), np.uint64)
-    for place in zip(*picks):
-        key = (key << np.uint64(16)) | nearest[:, place].astype(np.uint64)
+    """One key per vector and combination of pivots near the front of its order."""
+    shared = min(SHARED, nearest.shape[1])
+    picks = [places for places in combinations(range(nearest.shape[1]), shared) if sum(places) <= FRONT]
+    pivots = np.sort(nearest[:, picks], axis=2).astype(np.uint64)
+    key = np.zeros(pivots.shape[:2], np.uint64)
+    for place in range(shared):
+        key = (key << np.uint64(16)) | pivots[:, :, place]
     return key
 
 
@@ -93,34 +101,41 @@ def _meetings(buckets: int):
         key, doc = gather(batches, ["u8", "i8"])
         order = np.lexsort((doc, key))
         key, doc = key[order], doc[order]
-        if len(key):
-            row, block, side = split_groups(key)
-            if len(row):
-                yield deal(doc[row], [doc[row], key[row], block, side], buckets)
+        chunk, chunks = number_chunks(key)
+        met = chunks > 0
+        if met.any():
+            yield deal(doc[met], [doc[met], key[met], chunk[met].astype(np.uint32), chunks[met].astype(np.uint32)], buckets)
 
     return work
 
 
 def _meetings_of_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    doc, key, block, side = gather(batches, ["i8", "u8", "u8", "u1"])
+    doc, key, chunk, chunks = gather(batches, ["i8", "u8", "u4", "u4"])
     order = np.argsort(doc, kind="stable")
-    doc, key, block, side = doc[order], key[order], block[order], side[order]
+    doc, key, chunk, chunks = doc[order], key[order], chunk[order], chunks[order]
     at = np.flatnonzero(group_starts(doc))
-    blobs = [key[s:e].tobytes() + block[s:e].tobytes() + side[s:e].tobytes() for s, e in zip(at, np.append(at[1:], len(doc)))]
+    blobs = [key[s:e].tobytes() + chunk[s:e].tobytes() + chunks[s:e].tobytes() for s, e in zip(at, np.append(at[1:], len(doc)))]
     if len(doc):
         yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(blobs, pa.binary())], ["id", "meets"])
 
 
 def _send(width: int, buckets: int):
+    """Brings the vectors of each block together."""
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000)):
             blobs = batch.column("meets").to_pylist()
-            counts = np.array([len(b) // 17 for b in blobs])
+            counts = np.array([len(b) // 16 for b in blobs])
             part = lambda kind, skip: np.concatenate([np.frombuffer(b, kind, n, skip * n) for b, n in zip(blobs, counts)])
-            key, block, side = part(np.uint64, 0), part(np.uint64, 8), part(np.uint8, 16)
-            vectors = np.repeat(_unit(batch.column("vector"), width), counts, axis=0)
-            number = lambda name: np.repeat(batch.column(name).to_numpy(zero_copy_only=False), counts)
-            yield deal(block, [key, block, side, number("id"), number("copies"), *vectors.T], buckets)
+            key = part(np.uint64, 0)
+            entry, block, side = pair_chunks(key, part(np.uint32, 8).astype(np.int64), part(np.uint32, 12).astype(np.int64))
+            row = np.repeat(np.arange(len(blobs)), counts)[entry]
+            vectors = _unit(batch.column("vector"), width)
+            ids, copies = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("id", "copies"))
+            for k in range(0, len(row), SENT):
+                here = slice(k, k + SENT)
+                r = row[here]
+                yield deal(block[here], [key[entry[here]], block[here], side[here], ids[r], copies[r], *vectors[r].T], buckets)
 
     return work
 
@@ -134,8 +149,10 @@ def _compare(pivots: np.ndarray, least: float):
             return
         order = np.lexsort((doc, block))
         key, block, side, doc, copies = (c[order] for c in (key, block, side, doc, copies))
-        vectors = np.stack(columns, axis=1)[order]
-        nearest = _nearest(vectors, pivots)
+        vectors = np.empty((len(order), len(columns)))
+        while columns:  # each column is given back once it is copied
+            column = columns.pop()
+            vectors[:, len(columns)] = column[order]
         at = np.flatnonzero(group_starts(block))
         edges, counted, counts = [], [], []
         for s, e in zip(at, np.append(at[1:], len(block))):
@@ -145,9 +162,9 @@ def _compare(pivots: np.ndarray, least: float):
             if not near.any():
                 continue
             edges += [(doc[s + i], doc[s + j]) for i, j in spanning_pairs(near | near.T)]
+            linked = np.flatnonzero(near.any(axis=0) | near.any(axis=1))
+            near[np.ix_(linked, linked)] &= ~_met_before(_list_keys(_nearest(vectors[s + linked], pivots)), key[s])
             i, j = np.nonzero(near)
-            here = _first_shared(nearest[s + i], nearest[s + j]) == key[s]
-            i, j = i[here], j[here]
             both = np.bincount(i, weights=copies[s + j], minlength=e - s) + np.bincount(j, weights=copies[s + i], minlength=e - s)
             found = np.flatnonzero(both)
             counted.append(doc[s + found])
@@ -162,22 +179,28 @@ def _compare(pivots: np.ndarray, least: float):
     return work
 
 
-def _first_shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Key of the first list that two vectors share: their smallest common pivots."""
-    common = (x[:, :, None] == y[:, None, :]).any(axis=2)
-    place = np.argsort(~common, axis=1, kind="stable")[:, : min(SHARED, x.shape[1])]
-    key = np.zeros(len(x), np.uint64)
-    for column in np.take_along_axis(x, place, axis=1).T:
-        key = (key << np.uint64(16)) | column.astype(np.uint64)
-    return key
+def _met_before(keys: np.ndarray, key: np.uint64) -> np.ndarray:
+    """Which vectors, given the keys of their lists, also meet in a list with a smaller key than this one."""
+    row, place = np.nonzero(keys < key)
+    names, place, held_by = np.unique(keys[row, place], return_inverse=True, return_counts=True)
+    row, place = row[held_by[place] > 1], place[held_by[place] > 1]
+    before = np.zeros((len(keys), len(keys)), bool)
+    for first in range(0, len(names), BLOCK):
+        here = (place >= first) & (place < first + BLOCK)
+        if here.any():
+            held = np.zeros((len(keys), min(BLOCK, len(names) - first)), np.float32)
+            held[row[here], place[here] - first] = 1
+            before |= held @ held.T > 0
+    return before
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int = 128, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row per vector: `id`, `n_links`, `component_id` (smallest id reachable by links) and `kept`.
 
-    Vectors link when their cosine is at least `least`. The index is fitted on up to `pivots` vectors that lie
-    apart, picked by a hash of their ids; every vector is indexed and compared. Links between vectors that share fewer than
-    three of their seven nearest pivots are missed (at most a few in a hundred, mostly near the limit); none is false.
+    Vectors link when their cosine is at least `least`. The index is fitted on vectors that lie apart, picked by a
+    hash of their ids: `pivots` of them, or the square root of the number of vectors where that is more, up to
+    MOST_PIVOTS. Every vector is indexed and compared. Links between vectors whose orders of pivots have no list in
+    common are missed (at most a few in a hundred, mostly near the limit); none is false.
     Vectors that are null, zero or empty, or hold a null or non-finite number, link with nothing. Shorter
     vectors count as padded with zeros. Rows repeated in full are one vector; rows without an id are left out.
     """
@@ -186,10 +209,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int = 128, id_c
     usable = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False))
     found = rows.where(usable).distinct().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     found = stored(found)
-    width = found.agg(F.max(F.size("vector"))).first()[0]
+    width, count = found.agg(F.max(F.size("vector")), F.count("*")).first()
     empty = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
     if width:
-        points = _pivots(found, width, pivots)
+        points = _pivots(found, width, max(pivots, min(math.isqrt(count), MOST_PIVOTS)))
         lists = by_bucket(found.select("id", "vector").mapInArrow(_lists(points, buckets), SCHEMA), _meetings(buckets), SCHEMA)
         meets = by_bucket(lists, _meetings_of_vectors, "id long, meets binary")
         sent = found.join(meets, "id").mapInArrow(_send(width, buckets), SCHEMA)
