@@ -48,6 +48,9 @@ class _Ids(dict):
             self[piece] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        return b"".join([self[piece] for piece in self.split(text)])
+
 
 def _ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
@@ -55,12 +58,14 @@ def _ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> _Ids:
+def encoder(path: str) -> _Ids:
+    """Encodes texts by a vocabulary, to ids as little-endian unsigned 32-bit integers; one per worker."""
     return _Ids(path)
 
 
 @lru_cache(maxsize=1)
-def _tokens(path: str) -> dict[int, bytes]:
+def tokens(path: str) -> dict[int, bytes]:
+    """The bytes that each id of a vocabulary stands for."""
     return {rank: token for token, rank in _ranks(path).items()}
 
 
@@ -72,9 +77,9 @@ def _replace(batch: pa.RecordBatch, column: str, name: str, values: list, kind:
 
 def _encode(path: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _encoder(path)
+        encode = encoder(path).encode
         for batch in (part for b in batches for part in pieces(b, "text", BATCH)):
-            found = [b"".join([ids[piece] for piece in ids.split(text.as_py() or "")]) for text in batch.column("text")]
+            found = [encode(text.as_py() or "") for text in batch.column("text")]
             yield _replace(batch, "text", "ids", found, pa.binary())
 
     return work
@@ -152,7 +157,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """`id`, `ids` and `decoded`, the bytes that the ids stand for; ids that the vocabulary lacks are an error."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(ranks_path).__getitem__
+        token = tokens(ranks_path).__getitem__
         for batch in (part for b in batches for part in pieces(b, "ids", BATCH)):
             found = []
             for ids in batch.column("ids"):

@@ -59,20 +59,21 @@ def _list_keys(nearest: np.ndarray) -> np.ndarray:
     return key
 
 
-def _pivots(found: DataFrame, width: int, most: int) -> np.ndarray:
+def _pivots(found: DataFrame, width: int, most: int, count: int) -> np.ndarray:
     """Up to `most` vectors that lie apart, in the order of a hash of their ids; fewer only if no others are left."""
     points = np.empty((0, width))
     rest = found.select("id", "vector")
-    while len(points) < most:
-        drawn = rest.orderBy(F.xxhash64("id"), "id").limit(DRAWN).select("vector").toArrow().column(0).combine_chunks()
-        if not len(drawn):
-            break
+    while count and len(points) < most:
+        # Few rows have a hash this small, so that one task can sort them, however many partitions there are.
+        small = F.xxhash64("id") <= min((4 * DRAWN << 64) // count - (1 << 63), (1 << 63) - 1)
+        drawn = rest.where(small).orderBy(F.xxhash64("id"), "id").limit(DRAWN).select("vector").toArrow().column(0).combine_chunks()
         for vector in _unit(drawn, width):
             if len(points) < most and (points @ vector < APART).all():
                 points = np.vstack([points, vector])
         if len(drawn) < DRAWN:
             break
         rest = found.select("id", "vector").mapInArrow(_far_from(points), "id long, vector array<double>")
+        count = rest.count()
     return points
 
 
@@ -212,7 +213,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int = 128, id_c
     width, count = found.agg(F.max(F.size("vector")), F.count("*")).first()
     empty = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
     if width:
-        points = _pivots(found, width, max(pivots, min(math.isqrt(count), MOST_PIVOTS)))
+        points = _pivots(found, width, max(pivots, min(math.isqrt(count), MOST_PIVOTS)), count)
         lists = by_bucket(found.select("id", "vector").mapInArrow(_lists(points, buckets), SCHEMA), _meetings(buckets), SCHEMA)
         meets = by_bucket(lists, _meetings_of_vectors, "id long, meets binary")
         sent = found.join(meets, "id").mapInArrow(_send(width, buckets), SCHEMA)

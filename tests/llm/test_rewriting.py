@@ -55,7 +55,7 @@ def test_token_ids_are_those_of_the_whole_text(spark):
     bits = ["a", "don't", "'s", "'", "!", " ", "   ", "\n", "\t", "12", "é", "中文", "🙂", "a" * 90, "!" * 40 + "'ll", " " * 50]
     texts = [*ODD, "<|endoftext|>", "'" * 300, " " * 300, *["".join(rng.choices(bits, k=rng.randint(1, 400))) for _ in range(150)]]
     docs = spark.createDataFrame([*enumerate(texts), (1000, texts[-1]), (1000, texts[-1])], "doc_id long, text string")
-    encoding = byte_pairs._encoder(RANKS).encoding
+    encoding = byte_pairs.encoder(RANKS).encoding
     for chunk, overlap in ((50, 8), (byte_pairs.CHUNK, byte_pairs.OVERLAP)):
         found = byte_pairs.decode(byte_pairs.encode(docs, RANKS, chunk, overlap), RANKS).collect()
         assert sorted(r.id for r in found) == [*range(len(texts)), 1000, 1000]

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spendlake.llm import chat, language, mixing, outliers, packing, warc
+from spendlake.llm import byte_pairs, chat, language, mixing, outliers, packing, warc
 from spendlake.llm.page_text import extract, visible_text
 
 
@@ -83,12 +83,43 @@ def test_conversations_read_back_and_shared_turns_are_stored_once(spark):
     made = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").coalesce(1))
     found = {r.conversation: ([t.text for t in r.turns], r.learned) for r in chat.read_conversations(made).collect()}
     assert found == {c: ([t or "" for t in turns], [t or "" for t in turns[1::2]]) for c, turns in chats.items()}
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    (hi,), (_, closes) = np.frombuffer(byte_pairs.encoder(ranks).encode("hi"), "<u4"), chat.marks(ranks)
     shards = collections.Counter()
     for r in made.collect():
-        shards[r.shard] += r.text.count("hi<|end|>")
+        shards[r.shard] += list(zip(r.tokens, r.tokens[1:])).count((hi, closes))
     assert max(shards.values()) == 1
 
 
+def test_attention_and_positions_give_each_conversation_its_own_tokens(spark):
+    # Turns made up for the test; empty ones have a loss mask without tokens.
+    rng = random.Random(5)
+    chats = {k: [rng.choice(["yes, of course", "naïve 漢字 🙂", ""]) for _ in range(rng.randint(1, 5))] for k in range(60)}
+    roles = ("user", "assistant")
+    rows = [(c, k, roles[k % 2], t) for c, turns in chats.items() for k, t in enumerate(turns)]
+    made = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    opens, closes = chat.marks(ranks)
+    encode = lambda text: np.frombuffer(byte_pairs.encoder(ranks).encode(text), "<u4").tolist()
+    shards = collections.defaultdict(list)
+    for r in sorted(made, key=lambda r: (r.shard, r.number)):
+        assert r.start == len(shards[r.shard])
+        shards[r.shard] += r.tokens
+    for r in made:
+        before = [t for a in r.ancestors for t in shards[r.shard][a.start : a.start + a.length]]
+        assert r.position == len(before)
+        turns = [[opens, *encode(roles[k % 2] + "\n"), *encode(text), closes] for k, text in enumerate(chats[r.conversation])]
+        assert before + r.tokens == sum(turns, [])
+        new = [text for k, text in enumerate(chats[r.conversation]) if k % 2 and sum(map(len, turns[:k])) >= r.position]
+        assert [r.tokens[x.start : x.start + x.length] for x in r.loss] == [encode(text) for text in new]
+    assert sum(len(r.tokens) for r in made) < sum(r.position + len(r.tokens) for r in made)
+
+
+def test_no_conversations(spark):
+    made = chat.format_conversations(spark.createDataFrame([], "conv_id long, turn int, role string, text string"))
+    assert made.count() == 0 and chat.read_conversations(made).count() == 0
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     words = {"aa": ["the", "tha", "thing", "other"], "bb": ["une", "leur", "quoi", "eaux"]}
