@@ -61,10 +61,9 @@ def insert_missing(source: DataFrame, target: DataFrame, key: str, renumber: boo
 
 @dataclass
 class StoreCopy:
-    """A planned copy: per table, the rows to insert and the table after the copy, plus the count report."""
+    """A planned copy: per table, the rows to insert, plus the count report."""
 
     inserted: dict[str, DataFrame]
-    merged: dict[str, DataFrame]
     report: DataFrame
 
 
@@ -72,11 +71,10 @@ def plan_store_copy(source: dict[str, DataFrame], target: dict[str, DataFrame])
     """Plan the insert-if-absent copy of the six store tables; raises on user id conflicts first."""
     if id_conflicts(source["app_users"], target["app_users"]).limit(1).count() > 0:
         raise StoreConflictError("a copied user's id already belongs to another email in the target")
-    inserted, merged, parts = {}, {}, []
+    inserted, parts = {}, []
     for name, key in COPY_KEYS.items():
         rows = insert_missing(source[name], target[name], key, name in RENUMBERED)
         inserted[name] = rows
-        merged[name] = target[name].unionByName(rows)
         inserted_rows = rows.agg(F.count(F.lit(1))).scalar()
         parts.append(
             source[name]
@@ -84,4 +82,4 @@ def plan_store_copy(source: dict[str, DataFrame], target: dict[str, DataFrame])
             .select(F.lit(name).alias("table_name"), "source_rows", inserted_rows.cast("bigint").alias("inserted_rows"))
         )
     report = reduce(DataFrame.unionByName, parts)
-    return StoreCopy(inserted, merged, report)
+    return StoreCopy(inserted, report)

@@ -334,7 +334,7 @@ def register_signups(store: TableStore, signups: DataFrame) -> DataFrame:
     staged = store.begin()
     store.stage_table(staged, "registrations", registration_outcomes(signups, users))
     outcomes = store.read_staged(staged, "registrations")
-    store.stage_table(staged, "app_users", users.unionByName(registered_users(outcomes, signups)))
+    store.stage_added(staged, "app_users", registered_users(outcomes, signups))
     store.publish(staged)
     return store.read("registrations")
 
@@ -360,7 +360,7 @@ def record_intake(store: TableStore, signups: DataFrame, forms: DataFrame, login
     staged = store.begin()
     store.stage_table(staged, "registrations", registration_outcomes(signups, users))
     registrations = store.read_staged(staged, "registrations")
-    store.stage_table(staged, "app_users", users.unionByName(registered_users(registrations, signups)))
+    store.stage_added(staged, "app_users", registered_users(registrations, signups))
     store.stage_table(staged, "user_profiles", upsert_profiles(profiles, forms, users))
     store.stage_table(staged, "bank_links", upsert_bank_links(links, logins))
     store.stage_table(staged, "intake_report", intake_outcomes(registrations, forms, logins, users, profiles, links))
@@ -399,11 +399,20 @@ def erase_users(store: TableStore, user_ids: DataFrame | Iterable[int]) -> DataF
 
 
 def copy_store(source: dict[str, DataFrame], target: TableStore) -> DataFrame:
-    """Insert-if-absent copy of the six store tables into ``target``: all tables in one commit."""
+    """Insert-if-absent copy of the six store tables into ``target``: all tables in one commit.
+
+    Only inserted rows are written; a ledger split by month stays so.
+    """
     plan = plan_store_copy(source, {name: target.read(name) for name in COPY_KEYS})
     staged = target.begin()
     for name in COPY_KEYS:
-        target.stage_table(staged, name, plan.merged[name])
+        rows = plan.inserted[name]
+        if name == LEDGER and (target.is_parted(LEDGER) or not target.parts(LEDGER)):
+            target.stage_added(staged, LEDGER, rows.withColumn(PART, ledger_part()), PART)
+        else:
+            target.stage_added(staged, name, rows)
+    top = target.read_staged(staged, LEDGER).agg(F.max("seq")).first()[0]
+    target.set_meta(staged, LEDGER, {"max_seq": int(top or 0)})
     target.stage_table(staged, "copy_report", plan.report)
     target.publish(staged)
     return target.read("copy_report")
@@ -419,5 +428,5 @@ def read_ledger(store: TableStore, start_date: str | dt.date | None = None, end_
     hi = None if end_date in (None, "") else dt.date.fromisoformat(str(end_date)).strftime("%Y-%m")
     if not store.is_parted(LEDGER) or (lo is None and hi is None):
         return store.read(LEDGER)
-    parts = [p for p in store.parts(LEDGER) if p != "none" and (lo is None or p >= lo) and (hi is None or p <= hi)]
+    parts = [p for p in store.part_names(LEDGER) if p != "none" and (lo is None or p >= lo) and (hi is None or p <= hi)]
     return store.read(LEDGER, parts)

@@ -11,7 +11,8 @@ writer at a time is assumed.
 
 A table may be split into parts (the ledger is split by month). A commit then
 rewrites only the parts it names and keeps the files of the other parts, so a
-sync that touches a few months does not rewrite the whole ledger.
+sync that touches a few months does not rewrite the whole ledger. Added rows get
+files of their own beside those of their part, until the part is next rewritten.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql.utils import AnalysisException
 from spendlake.sources.schemas import TABLES
 
 WHOLE = ""
+#: Additions that a table collects before the next one writes it anew, so that its files stay few.
+MOST_ADDITIONS = 100
 _RECORD = StructType(
     [
         StructField("version", LongType()),
@@ -44,6 +47,11 @@ def _folders(paths: Iterable[str]) -> set[str]:
     return {p.rsplit("/", 1)[0] if "=" in p.rsplit("/", 1)[1] else p for p in paths}
 
 
+def _part(key: str) -> str:
+    """The part that recorded files belong to: additions are recorded as ``part/attempt``."""
+    return key.split("/", 1)[0]
+
+
 class Staged:
     """Files written for the next version, not yet published.
 
@@ -107,8 +115,11 @@ class TableStore:
     def parts(self, name: str) -> dict[str, str]:
         return {r["part"]: r["path"] for r in self._records()[1] if r["table"] == name and r["path"]}
 
+    def part_names(self, name: str) -> set[str]:
+        return {_part(key) for key in self.parts(name)}
+
     def is_parted(self, name: str) -> bool:
-        return bool(self.parts(name)) and WHOLE not in self.parts(name)
+        return bool(self.parts(name)) and WHOLE not in self.part_names(name)
 
     def meta(self, name: str) -> dict:
         for r in self._records()[1]:
@@ -122,7 +133,7 @@ class TableStore:
         chosen = self.parts(name)
         if parts is not None:
             wanted = set(parts)
-            chosen = {p: path for p, path in chosen.items() if p in wanted}
+            chosen = {p: path for p, path in chosen.items() if _part(p) in wanted}
         paths = sorted(set(chosen.values()))
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -157,11 +168,37 @@ class TableStore:
         elif (name, WHOLE) in staged.records:
             raise ValueError(f"{name} is stored whole: pass every row with replaced=None")
         else:
-            for part in set(replaced):
-                staged.records.pop((name, part), None)
+            gone = set(replaced)
+            for key in [k for k in staged.records if k[0] == name and _part(k[1]) in gone]:
+                staged.records.pop(key)
         for part in self._written_parts(path, column):
             staged.records[(name, part)] = f"{path}/{column}={part}"
 
+    def stage_added(self, staged: "Staged", name: str, df: DataFrame, column: str | None = None) -> None:
+        """Write further rows of a table into the pending version, beside the files it has.
+
+        ``column`` holds each row's part where the table is split. Nothing is recorded when there are no rows.
+        """
+        additions = {key.split("/", 1)[1] for table, key in staged.records if table == name and "/" in key}
+        if len(additions) >= MOST_ADDITIONS:
+            rows = df.select(*self.schemas[name].fieldNames(), *([column] if column else []))
+            if column is None:
+                self.stage_table(staged, name, self.read_staged(staged, name).unionByName(rows))
+                return
+            self.stage_kept(staged, name, lambda old: old.unionByName(rows))
+            return
+        path = f"{self.root}/{name}/{staged.attempt}"
+        self._written.add(path)
+        writer = df.select(*self.schemas[name].fieldNames(), *([column] if column else [])).write
+        if column is None:
+            writer.parquet(path)
+            added = {} if self.spark.read.schema(self.schemas[name]).parquet(path).isEmpty() else {WHOLE: path}
+        else:
+            writer.partitionBy(column).parquet(path)
+            added = {part: f"{path}/{column}={part}" for part in self._written_parts(path, column)}
+        for part, folder in added.items():
+            staged.records[(name, f"{part}/{staged.attempt}" if (name, part) in staged.records else part)] = folder
+
     def stage_kept(self, staged: "Staged", name: str, keep: Callable[[DataFrame], DataFrame]) -> None:
         """Write the rows of a table that ``keep`` leaves into the pending version, in the parts they have now."""
         rows = self.read(name)
@@ -206,7 +243,7 @@ class TableStore:
         """A table as the pending version will publish it, optionally only some parts."""
         wanted = None if parts is None else set(parts)
         paths = sorted(
-            {p for (t, part), p in staged.records.items() if t == name and (wanted is None or part in wanted)}
+            {p for (t, part), p in staged.records.items() if t == name and (wanted is None or _part(part) in wanted)}
         )
         if not paths:
             return self.spark.createDataFrame([], self.schemas[name])

@@ -6,12 +6,14 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from spendlake.operators import reports, sync
 from spendlake.operators.alerts import budget_alerts
 from spendlake.operators.checks import snapshot_item_id
 from spendlake.plans import dashboards, jobs
+from spendlake.plans.store import TableStore
 from spendlake.sources.schemas import TABLES
 from spendlake.sources.tables import Tables
 from spendlake.streaming import sync_stream
@@ -119,3 +121,42 @@ def test_live_alerts_do_not_depend_on_batches(spark, tables, scratch):
     ledger = sync.apply_changes(tables.bank_txns, tables.sync_pages, tables.sync_state)
     expected = budget_alerts(tables.budgets, ledger, tables.bank_accounts, tables.bank_links)
     assert rows(store.read("budget_alerts")) == rows(expected.select("user_id", "category", "target", "spent", "crossed_on"))
+
+
+def test_a_copy_writes_only_inserted_rows_and_keeps_the_ledger_split(spark, tables, scratch):
+    store = sync_stream.stream_store(spark, f"{scratch}/store")
+    held = tables.bank_txns.where("seq % 3 != 0")
+    month = held.withColumn(jobs.PART, jobs.ledger_part())
+    whole = {name: getattr(tables, name) for name in jobs.COPY_KEYS if name != jobs.LEDGER}
+    store.commit(tables=whole, parted={jobs.LEDGER: (month, jobs.PART, None)})
+    old = {name: store.parts(name) for name in jobs.COPY_KEYS}
+    report = {r.table_name: r.inserted_rows for r in jobs.copy_store({name: getattr(tables, name) for name in jobs.COPY_KEYS}, store).collect()}
+    missing = tables.bank_txns.count() - held.count()
+    assert report == {name: missing if name == jobs.LEDGER else 0 for name in jobs.COPY_KEYS}
+    for name in jobs.COPY_KEYS:
+        assert old[name].items() <= store.parts(name).items()
+        assert name == jobs.LEDGER or old[name] == store.parts(name)
+    new = set(store.parts(jobs.LEDGER).values()) - set(old[jobs.LEDGER].values())
+    assert spark.read.parquet(*new).count() == missing and store.is_parted(jobs.LEDGER)
+    ids = lambda df: {r.transaction_id for r in df.collect()}
+    april = "date BETWEEN '2026-04-01' AND '2026-04-30'"
+    assert ids(jobs.read_ledger(store, "2026-04-01", "2026-04-30")) == ids(tables.bank_txns.where(april))
+    assert store.meta(jobs.LEDGER)["max_seq"] == store.read(jobs.LEDGER).agg(F.max("seq")).first()[0]
+
+
+@pytest.mark.parametrize("column", [None, "mark"])
+def test_many_additions_are_written_together(spark, scratch, monkeypatch, column):
+    monkeypatch.setattr("spendlake.plans.store.MOST_ADDITIONS", 2)
+    store = TableStore(spark, f"{scratch}/store", {"numbers": StructType([StructField("n", LongType())])})
+    files = []
+    for k in range(5):
+        staged = store.begin()
+        store.stage_added(staged, "numbers", spark.range(k, k + 1).selectExpr("id AS n", "'a' AS mark"), column)
+        store.publish(staged)
+        files.append(len(store.parts("numbers")))
+    assert files == [1, 2, 3, 1, 2]
+    assert sorted(r.n for r in store.read("numbers").collect()) == list(range(5))
+    staged = store.begin()
+    store.stage_added(staged, "numbers", spark.range(0).selectExpr("id AS n", "'a' AS mark"), column)
+    store.publish(staged)
+    assert len(store.parts("numbers")) == 2
