@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlake.plans import from_tables
@@ -36,6 +37,34 @@ def test_transactions_round_trip_awkward_text(spark, scratch):
     assert sorted(map(norm, back.collect())) == sorted(map(norm, df.collect()))
 
 
+def _files(folder):
+    """Each user's files as one text per user, and the names of all files."""
+    homes = [d for d in sorted(os.listdir(folder)) if d.startswith("user_id=")]
+    names = {d: sorted(n for n in os.listdir(f"{folder}/{d}")) for d in homes}
+    texts = {d: [open(f"{folder}/{d}/{n}", "rb").read() for n in names[d] if n.endswith(".csv")] for d in homes}
+    return texts, names
+
+
+def test_mounted_folders_get_the_same_files_without_side_files(spark, scratch):
+    schema = export.DATASETS["transactions"]
+    # Made-up transactions of many users; odd names, and one user without an id.
+    names = ['a "b", c', " # x ", "line\r\ntwo\n", "", None, "\\", "é😀", "'"]
+    rows = [
+        (None if u == 5 else u, f"t{u}-{k:02}", "a", names[(u + k) % 8], names[k % 8], Decimal(k) - 3, dt.date(2026, 5, 1 + k), k % 2 == 0, None, "X", k)
+        for u in range(40)
+        for k in range(1 + u % 4 * 5)
+    ]
+    df = spark.createDataFrame(rows, schema)
+    export.write_user_csv(df, f"{scratch}/plain", "transactions", 3)
+    export.write_user_csv(df, f"file:{scratch}/mounted", "transactions", 3)
+    plain, mounted = _files(f"{scratch}/plain"), _files(f"{scratch}/mounted")
+    assert mounted[0] == plain[0] and len(mounted[0]) == 40
+    assert all(n.startswith("part-") and n.endswith(".csv") for files in mounted[1].values() for n in files)
+    assert os.path.exists(f"{scratch}/mounted/_SUCCESS")
+    with pytest.raises(FileExistsError):
+        export.write_user_csv(df, f"file:{scratch}/mounted", "transactions", 3)
+
+
 def test_accounts_keep_mask_zeros_and_manifest(spark, scratch):
     schema = export.DATASETS["accounts"]
     rows = [(7, "a1", "i1", "Checking", None, "depository", "checking", "0042", Decimal("10.0000"), None, "USD", 1)]
