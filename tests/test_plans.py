@@ -9,6 +9,7 @@ import pytest
 
 from spendlake.operators import checks, reports, sync
 from spendlake.operators.ledger import SpendFilter
+from spendlake.plans import dashboards
 from spendlake.sources.tables import Tables
 from tests.conftest import DATA_DIR
 
@@ -54,6 +55,12 @@ def test_no_python_or_cartesian_operators(t, build):
         assert name not in text
 
 
+def test_dashboard_totals_join_transactions_before_they_multiply(t):
+    text = plan(dashboards.user_totals(*ledger(t)))
+    # Parents are printed first: each transaction is expanded to its groupings above every join.
+    assert text.index("Expand") < text.index("Join")
+
+
 def test_spend_filters_reach_the_scan(t):
     df = reports.spend_by_day(*ledger(t), SpendFilter(False, "2026-01-01", "2026-01-31"))
     text = plan(df)
