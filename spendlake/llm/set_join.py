@@ -14,8 +14,9 @@ single shingles, of which similar sets share some.
 
 Sets that share a segment are compared by parity sketches as wide as their size asks for, which never reject a
 similar pair, and the pairs left are verified on the full sets. Equal sets are one set from the start, and segments
-that the same sets share are one group. Links are needed only between groups that are not yet connected: a first
-pass verifies a spanning forest of each group, a second one every remaining pair across components.
+that the same sets share are one group. Links are needed only between components that are not yet connected. Similar
+sets share most of their groups and would be found again in each, so a first pass looks at a few groups of each set only
+and links the nearest sets. A second one does so across components in all groups, a third verifies every pair left.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from spendlake.llm.shingles import pieces, shingle_sets
 
 SKETCHES = 6  # sketches have 8, 16, ... 256 words of 64 bits
 SMALL_GROUP = 16
+FIRST_BLOCKS = 8  # blocks of a document that the first pass looks at: those with the smallest names, which similar sets share
 MAX_BANDS = 60
 #: Parts of the segments that can carry neighbourhoods. A set that falls short is hashed again with the next larger part.
 SHARES = np.array([0.0, 0.25, 0.5, 1.0])
@@ -245,8 +247,8 @@ def _full_sets(width: int):
     return work
 
 
-def _send(percent: int, buckets: int):
-    """Brings the sketches of each block together, those of one width in buckets of their own.
+def _send(percent: int, buckets: int, most: int | None = None):
+    """Brings the sketches of each block together, those of one width in buckets of their own; `most` limits a document's blocks.
 
     A set whose smaller partners have the next narrower sketch is sent with its own sketch folded to that width, too.
     """
@@ -264,16 +266,18 @@ def _send(percent: int, buckets: int):
                     sketch = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
                     if folded:
                         sketch = np.bitwise_xor.reduce(sketch.reshape(len(rows), 2, -1), axis=1)
-                    yield _members(part, sketch, kind * buckets, buckets)
+                    yield _members(part, sketch, kind * buckets, buckets, most)
 
     return work
 
 
-def _members(part: pa.RecordBatch, sketch: np.ndarray, first_bucket: int, buckets: int) -> pa.RecordBatch:
+def _members(part: pa.RecordBatch, sketch: np.ndarray, first_bucket: int, buckets: int, most: int | None) -> pa.RecordBatch:
     blobs = part.column("blocks").to_pylist()
     counts = np.array([len(b) // 9 for b in blobs], np.int64)
+    sides_at = 8 * counts
+    counts = counts if most is None else np.minimum(counts, most)  # blocks are sorted by name
     block = np.concatenate([np.frombuffer(b, np.uint64, n) for b, n in zip(blobs, counts)])
-    side = np.concatenate([np.frombuffer(b, np.uint8, n, 8 * n) for b, n in zip(blobs, counts)])
+    side = np.concatenate([np.frombuffer(b, np.uint8, n, at) for b, n, at in zip(blobs, counts, sides_at)])
     repeat = lambda name, kind: np.repeat(part.column(name).to_numpy(zero_copy_only=False).astype(kind), counts)
     columns = [block, side, repeat("id", np.int64), repeat("component", np.int64), repeat("size", np.uint32)]
     dealt = deal(block, [*columns, *np.repeat(sketch, counts, axis=0).T], buckets)
@@ -283,15 +287,17 @@ def _members(part: pa.RecordBatch, sketch: np.ndarray, first_bucket: int, bucket
 def _pairs(percent: int, forest: bool, buckets: int):
     """Pairs of one block that the sketches don't rule out and that aren't connected yet."""
 
-    def close(k: int, others: np.ndarray, about: tuple[np.ndarray, ...]) -> np.ndarray:
-        """Which of the other rows, sorted by size and none smaller than row k, may be similar to it."""
+    def close(k: int, others: np.ndarray, about: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the other rows, sorted by size and none smaller than row k, may be similar to it, and how far they are."""
         size, component, side, sketch = about
         others = others[: np.searchsorted(size[others], 100 * size[k] // percent, "right")]
         others = others[(component[others] != component[k]) & ((side[others] == 0) | (side[others] != side[k]))]
         differ = np.bitwise_count(sketch[others] ^ sketch[k]).sum(axis=-1, dtype=np.int64)
-        return others[differ * (100 + percent) <= (100 - percent) * (size[others] + size[k])]
+        far = differ / (size[others] + size[k])
+        ok = differ * (100 + percent) <= (100 - percent) * (size[others] + size[k])
+        return others[ok], far[ok]
 
-    def small_groups(starts: np.ndarray, n: int, about: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def small_groups(starts: np.ndarray, n: int, about: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, ...]]:
         size, component, side, sketch = about
         i, j = np.triu_indices(n, 1)
         a, b = (starts[:, None] + i).ravel(), (starts[:, None] + j).ravel()
@@ -303,18 +309,26 @@ def _pairs(percent: int, forest: bool, buckets: int):
             differ = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=-1, dtype=np.int64)
             ok = differ * (100 + percent) <= (100 - percent) * (size[x] + size[y])
             x, y = x[ok], y[ok]
-            if forest:  # each row's first partner is enough for now
-                x, y = x[by := np.lexsort((x, y))], y[by]
-                x, y = x[first := group_starts(y)], y[first]
-            yield x, y
+            yield x, y, differ[ok] / (size[x] + size[y])
 
-    def large_group(rows: np.ndarray, about: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def large_group(rows: np.ndarray, about: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, ...]]:
         while len(rows) > 1:
             k, rows = rows[0], rows[1:]
-            found = close(k, rows, about)
-            yield np.full(len(found), k), found
-            if forest:  # rows that already have a partner only look for further ones in the second pass
-                rows = np.setdiff1d(rows, found, assume_unique=True)
+            found, far = close(k, rows, about)
+            yield np.full(len(found), k), found, far
+
+    def nearest(found: Iterator[tuple[np.ndarray, ...]], component: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """For a forest, each row's nearest partner among those before it, and of two components only the nearest rows."""
+        parts = list(found)
+        if not forest or not parts:
+            return parts
+        a, b, far = (np.concatenate(c) for c in zip(*parts))
+        for keys in (lambda: (b,), lambda: (np.minimum(component[a], component[b]), np.maximum(component[a], component[b]))):
+            order = np.lexsort((far, *keys()))
+            a, b, far = a[order], b[order], far[order]
+            first = group_starts(*keys())
+            a, b, far = a[first], b[first], far[first]
+        return [(a, b, far)]
 
     def compare(batches: list[pa.RecordBatch], words: int) -> np.ndarray:
         block, side, doc, component, size, *sketch = gather(batches, [*MEMBER, *["u8"] * words])
@@ -323,12 +337,12 @@ def _pairs(percent: int, forest: bool, buckets: int):
         about = (size, component, side, np.stack(sketch, axis=1)[order])
         at = np.flatnonzero(group_starts(block))
         count = np.diff(np.append(at, len(block)))
-        found = [(np.empty(0, np.int64),) * 2]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for n in np.unique(count[(count > 1) & (count <= SMALL_GROUP)]):
-            found += small_groups(at[count == n], n, about)
+            found += nearest(small_groups(at[count == n], n, about), component)
         for s, n in zip(at[count > SMALL_GROUP], count[count > SMALL_GROUP]):
-            found += large_group(np.arange(s, s + n), about)
-        a, b = (np.concatenate(c) for c in zip(*found))
+            found += nearest(large_group(np.arange(s, s + n), about), component)
+        a, b, _ = (np.concatenate(c) for c in zip(*found))
         return np.unique(np.stack([np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])], axis=1), axis=0)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -358,8 +372,8 @@ def similar_documents(documents: DataFrame, percent: int = 90, width: int = 3, i
     described = stored(described.join(blocks, "id", "left"))
     members = described.where("blocks IS NOT NULL").drop("mark")
 
-    def verified(component: DataFrame, forest: bool) -> DataFrame:
-        sent = by_bucket(component.mapInArrow(_send(percent, buckets), SCHEMA), _pairs(percent, forest, buckets), "a long, b long")
+    def verified(component: DataFrame, forest: bool, most: int | None = None) -> DataFrame:
+        sent = by_bucket(component.mapInArrow(_send(percent, buckets, most), SCHEMA), _pairs(percent, forest, buckets), "a long, b long")
         close = written(sent.distinct())
         # The pairs are read from files, so Spark knows their size: while few, they go to the texts, not the texts to them.
         needed = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -368,9 +382,12 @@ def similar_documents(documents: DataFrame, percent: int = 90, width: int = 3, i
         common = F.size(F.array_intersect("x", "y"))
         return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    first = stored(verified(members.withColumn("component", F.col("id")), True))
-    joined = members.join(connected_components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    links = first.union(verified(joined, False))
+    def joined(links: DataFrame) -> DataFrame:
+        return members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    links = stored(verified(members.withColumn("component", F.col("id")), True, FIRST_BLOCKS))
+    links = stored(links.union(verified(joined(links), True)))
+    links = links.union(verified(joined(links), False))
     return _classes(described.select("id", "size", "mark"), connected_components(links))
 
 

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from spendlake.llm import set_join
 from spendlake.llm.components import connected_components
 from spendlake.llm.set_join import _entries, similar_documents
 from spendlake.llm.suffix_dedup import remove_repeats
@@ -143,3 +144,26 @@ def test_empty_tables(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b")
     assert {(r.id, r.component) for r in connected_components(links).collect()} == {(k, 0) for k in range(60)}
+
+
+def test_near_copies_of_a_large_group_are_not_paired_once_per_partition(spark, monkeypatch):
+    # Made-up texts: 300 copies of one text, each with another word changed.
+    words = [f"word{k}" for k in range(300)]
+    texts = [" ".join([*words[:k], f"other{k}", *words[k + 1 :]]) for k in range(300)]
+    counts, by_bucket = [], set_join.by_bucket
+
+    def counted(frame, work, schema):
+        out = by_bucket(frame, work, schema)
+        if schema == "a long, b long":
+            counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(set_join, "by_bucket", counted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert {r.component_id for r in set_join.similar_documents(docs).collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(counts) < 10 * len(texts)
