@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 from decimal import Decimal
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,34 @@ def test_mounted_folders_get_the_same_files_without_side_files(spark, scratch):
         export.write_user_csv(df, f"file:{scratch}/mounted", "transactions", 3)
 
 
+def test_tasks_fill_folders_of_their_own_and_move_them_into_place(scratch, monkeypatch):
+    # Made-up lines: user 7 goes on in the second batch and was also written by another task.
+    monkeypatch.setattr(export.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 1))
+    os.makedirs(f"{scratch}/user_id=7")
+    with open(f"{scratch}/user_id=7/part-00000.csv", "w") as other:
+        other.write("a\n0\n")
+    made = []
+    mkdir = os.mkdir
+    monkeypatch.setattr(os, "mkdir", lambda path, *mode: (made.append(os.path.relpath(path, scratch)), mkdir(path, *mode)))
+    schema = pa.schema([("user_id", pa.int64()), ("line", pa.binary())])
+    batches = [
+        pa.RecordBatch.from_pydict({"user_id": users, "line": lines}, schema)
+        for users, lines in (([None, 7, 7], [b"1\n", b"2\n", "é\n".encode()]), ([], []), ([7, 8], [b"4\n", b"5\n"]))
+    ]
+    # The last batch is a slice, whose values start inside its buffers.
+    batches.append(pa.RecordBatch.from_pydict({"user_id": [8, 8, 9], "line": [b"x\n", b"6\n", b"7\n"]}, schema).slice(1))
+    assert [b.to_pydict() for b in export._user_files(scratch, "a")(iter(batches))] == [{"files": [4]}]
+    texts, names = _files(scratch)
+    assert {u: b"|".join(t) for u, t in texts.items()} == {
+        "user_id=7": "a\n0\n|a\n2\né\n4\n".encode(),
+        "user_id=8": b"a\n5\n6\n",
+        "user_id=9": b"a\n7\n",
+        f"user_id={export.NO_USER}": b"a\n1\n",
+    }
+    assert not any(path.startswith("user_id=") for path in made)
+    assert not [n for n in os.listdir(scratch) if n.startswith("_")]
+
+
 def test_accounts_keep_mask_zeros_and_manifest(spark, scratch):
     schema = export.DATASETS["accounts"]
     rows = [(7, "a1", "i1", "Checking", None, "depository", "checking", "0042", Decimal("10.0000"), None, "USD", 1)]

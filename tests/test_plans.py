@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from spendlake.operators import checks, reports, sync
+from spendlake.operators import accounts, checks, reports, sync
 from spendlake.operators.ledger import SpendFilter
 from spendlake.plans import dashboards
 from spendlake.sources.tables import Tables
@@ -80,3 +80,9 @@ def test_orphan_records_reads_the_transactions_once(t):
     tables = (t.app_users, t.user_profiles, t.bank_links, t.bank_accounts, t.bank_txns, t.sync_state, t.budgets)
     scans = [block for block in plan(checks.orphan_records(*tables)).split("\n\n") if "Scan parquet" in block]
     assert sum("bank_txns" in block for block in scans) == 1
+
+
+def test_account_refresh_decodes_the_snapshots_once(t):
+    text = plan(accounts.upsert_accounts(t.bank_accounts, t.account_snapshots))
+    # The joins read the winning listings, not the landed snapshots again.
+    assert "bank_accounts" in text and "account_snapshots" not in text
