@@ -86,3 +86,9 @@ def test_account_refresh_decodes_the_snapshots_once(t):
     text = plan(accounts.upsert_accounts(t.bank_accounts, t.account_snapshots))
     # The joins read the winning listings, not the landed snapshots again.
     assert "bank_accounts" in text and "account_snapshots" not in text
+
+
+def test_merge_joins_the_stored_transactions_once(t):
+    merged = sync.merge_ledger(t.bank_txns, sync.applied_entries(t.sync_pages, sync.run_states(t.sync_pages, t.sync_state)))
+    scans = [block for block in plan(merged).split("\n\n") if "Scan parquet" in block and "bank_txns" in block]
+    assert sum("transaction_id" in block for block in scans) == 1
